@@ -74,9 +74,12 @@ def sentences(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\. ", -1))
 
 
-def bigrams(words: Column) -> Column:
-    """Adjacent pairs of an array of terms, joined by one space."""
-    return F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda w, i: F.concat_ws(" ", w, F.element_at(words, i + 2)),
-    )
+def ngrams(words: Column, n: int) -> Column:
+    """Runs of ``n`` adjacent entries of an array of terms, each joined by one space.
+
+    ``words`` should be a column reference, not an expression, since it is read once per run.
+    """
+    if n == 1:
+        return words
+    shifted = [F.slice(words, k + 1, F.greatest(F.size(words) - (n - 1), F.lit(0))) for k in range(n)]
+    return F.transform(F.arrays_zip(*shifted), lambda run: F.concat_ws(" ", *[run[str(k)] for k in range(n)]))

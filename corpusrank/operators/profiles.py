@@ -54,18 +54,9 @@ def ngram_counts(articles: DataFrame, n: int = 2, per_document: bool = False) ->
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    words = T.terms(F.col("text"))
-    if n == 1:
-        grams = words
-    elif n == 2:
-        grams = T.bigrams(words)
-    else:
-        grams = F.transform(
-            F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0))),
-            lambda w, i: F.array_join(F.slice(words, i + 1, n), " "),
-        )
     keys = ["doc_id"] if per_document else []
-    occurrences = articles.select(*keys, F.explode(grams).alias("ngram"))
+    words = articles.select(*keys, T.terms(F.col("text")).alias("_words"))
+    occurrences = words.select(*keys, F.explode(T.ngrams(F.col("_words"), n)).alias("ngram"))
     return occurrences.groupBy(*keys, "ngram").agg(F.count(F.lit(1)).alias("freq"))
 
 

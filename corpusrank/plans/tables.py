@@ -20,12 +20,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, rebalanced over the cluster when its scan yields fewer tasks than there are cores.
+
+    A large input already arrives in many splits and is returned as it is; a small file of one row group
+    would otherwise be tokenised by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, DUMP_LINES))
+    return spread(spark.read.parquet(table_path(data_dir, DUMP_LINES)))
 
 
 def link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, LINK_LINES))
+    return spread(spark.read.parquet(table_path(data_dir, LINK_LINES)))
 
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
