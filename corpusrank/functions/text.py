@@ -37,6 +37,12 @@ def field_count(fields: Column) -> Column:
     )
 
 
+def has_field_from(fields: Column, k: int) -> Column:
+    """True when some field at 1-based position ``k`` or later is non-empty, i.e. at least ``k`` fields
+    remain once trailing empty ones are dropped. Built from code-generated array functions only."""
+    return F.array_join(F.slice(fields, k, F.greatest(F.size(fields), F.lit(1))), "") != ""
+
+
 def is_digits(value: Column) -> Column:
     """True when ``value`` is one or more ASCII digits and nothing else."""
     return F.coalesce(value.rlike(DIGITS), F.lit(False))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corpusrank.functions import text as T
 from corpusrank.operators.numbering import sequence_number
 from corpusrank.operators.profiles import document_term_counts
+from corpusrank.session import fresh_dir, materialize
 from corpusrank.sources.dump import parse_dump_lines, valid_articles
 
 N_MODES = ("rows", "ids", "tokenized")
@@ -96,9 +97,16 @@ def tfidf_from_postings(postings: DataFrame, n_docs: DataFrame, division: str =
     )
 
 
-def tfidf(lines: DataFrame, n_mode: str = "ids", division: str = "integer") -> DataFrame:
-    """TF-IDF over the article rows of raw dump lines, with the corpus size taken under ``n_mode``."""
+def tfidf(lines: DataFrame, n_mode: str = "ids", division: str = "integer", written: bool = True) -> DataFrame:
+    """TF-IDF over the article rows of raw dump lines, with the corpus size taken under ``n_mode``.
+
+    The postings feed three branches (per-document maximum, document frequency and the final join). With
+    ``written`` they are computed once and written to the shared work folder, which also cuts the lineage
+    back to the raw text; otherwise each branch recomputes them.
+    """
     postings = document_term_counts(valid_articles(lines))
+    if written:
+        postings = materialize(postings, fresh_dir(lines.sparkSession, "postings"))
     return tfidf_from_postings(postings, corpus_size(lines, n_mode), division)
 
 

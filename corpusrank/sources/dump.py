@@ -55,12 +55,25 @@ def read_articles(lines: DataFrame) -> DataFrame:
 def valid_articles(lines: DataFrame, exact: bool = False) -> DataFrame:
     """Article rows: at least three fields (exactly three when ``exact``) and an all-digit id.
 
-    Lines that share an id and exact repeats stay as rows of their own.
+    Lines that share an id and exact repeats stay as rows of their own. The test needs no field count:
+    at least three fields remain exactly when some field from the third on is non-empty.
     """
-    parsed = parse_dump_lines(lines)
-    enough = (F.col("n_fields") == 3) if exact else (F.col("n_fields") >= 3)
-    return parsed.where(enough & F.col("doc_id").isNotNull()).select(
-        "line_id", "doc_id", "title", "text", *[c for c in ("fetched_at",) if c in lines.columns]
+    fields = T.dump_fields(F.col("line"))
+    enough = T.has_field_from(fields, 3)
+    if exact:
+        enough = enough & ~T.has_field_from(fields, 4)
+    doc_id = T.digits_to_long(F.get(fields, 1))
+    keep = [c for c in ("fetched_at",) if c in lines.columns]
+    return (
+        lines.select("line_id", "line", *keep, doc_id.alias("doc_id"))
+        .where(F.col("doc_id").isNotNull() & enough)
+        .select(
+            "line_id",
+            "doc_id",
+            F.element_at(T.dump_fields(F.col("line")), 1).alias("title"),
+            F.get(T.dump_fields(F.col("line")), 2).alias("text"),
+            *keep,
+        )
     )
 
 
