@@ -177,7 +177,7 @@ def pagerank_mass_by_round(edge_rows: DataFrame, iterations: int = 25, state_roo
     stats = []
     for variant, damping in (("ideal", None), ("taxed", DAMPING)):
 
-        def collect(round_no: int, ranks: DataFrame, variant=variant) -> None:
+        def record(round_no: int, ranks: DataFrame, variant=variant) -> None:
             stats.append(
                 ranks.agg(
                     F.count(F.lit(1)).alias("n_pages"),
@@ -187,7 +187,7 @@ def pagerank_mass_by_round(edge_rows: DataFrame, iterations: int = 25, state_roo
                 )
             )
 
-        pagerank(edge_rows, iterations, damping, f"{state_root}/{variant}", checkpoint_every=1, on_round=collect)
+        pagerank(edge_rows, iterations, damping, f"{state_root}/{variant}", checkpoint_every=1, on_round=record)
     result = stats[0]
     for part in stats[1:]:
         result = result.unionByName(part)
@@ -247,10 +247,11 @@ def topic_subgraph(merged: DataFrame, titles: DataFrame, pattern: str = TOPIC_PA
 
 
 def inject_links(topic_lists: DataFrame, target: DataFrame) -> DataFrame:
-    """Every list gains one more occurrence of the target, even when already present (sorted multiset)."""
-    return topic_lists.crossJoin(F.broadcast(target.select(F.col("id").alias("_target")))).select(
-        "src", F.sort_array(F.array_append("dsts", F.col("_target"))).alias("dsts")
-    )
+    """Every list gains one more occurrence of the target, even when already present (sorted multiset).
+
+    ``target`` is the one-row frame of :func:`resolve_title`; it enters as a scalar subquery.
+    """
+    return topic_lists.select("src", F.sort_array(F.array_append("dsts", target.select("id").scalar())).alias("dsts"))
 
 
 def _topic_edges(adjacency: DataFrame, titles: DataFrame, pattern: str) -> DataFrame:
@@ -259,8 +260,7 @@ def _topic_edges(adjacency: DataFrame, titles: DataFrame, pattern: str) -> DataF
 
 
 def _injected_edges(topic_edges: DataFrame, target: DataFrame) -> DataFrame:
-    sources = topic_edges.select("src").distinct()
-    extra = sources.crossJoin(F.broadcast(target.select(F.col("id").alias("dst"))))
+    extra = topic_edges.select("src").distinct().select("src", target.select("id").scalar().alias("dst"))
     return topic_edges.unionByName(extra)
 
 
@@ -334,12 +334,21 @@ def graph_profile(edge_rows: DataFrame, titles: DataFrame) -> DataFrame:
         F.sum(F.col("_n") - 1).alias("n_repeated_edges"),
     )
     title_stats = titles.agg(F.count(F.lit(1)).alias("n_titles"))
-    row = title_stats.crossJoin(node_stats).crossJoin(edge_stats)
     columns = [
-        "n_titles", "n_sources", "n_edges", "n_targets", "n_dead_ends",
-        "n_self_links", "n_repeated_edges", "n_unlinked_sources", "n_untitled",
+        (title_stats, "n_titles"), (node_stats, "n_sources"), (edge_stats, "n_edges"), (node_stats, "n_targets"),
+        (node_stats, "n_dead_ends"), (edge_stats, "n_self_links"), (edge_stats, "n_repeated_edges"),
+        (node_stats, "n_unlinked_sources"), (node_stats, "n_untitled"),
     ]
-    return row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in columns])
+    return one_row(titles.sparkSession, columns)
+
+
+def one_row(spark, columns: list[tuple[DataFrame, str]]) -> DataFrame:
+    """One row of named values, each taken from a one-row frame as a scalar subquery (0 when null).
+
+    Subqueries over the same frame are merged by the optimizer, so each frame is computed once.
+    """
+    values = [F.coalesce(frame.select(name).scalar(), F.lit(0)).cast("bigint").alias(name) for frame, name in columns]
+    return spark.range(1).select(*values)
 
 
 def dead_end_pages(edge_rows: DataFrame, titles: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 The formulas are the project's own, not MLlib's: ``idf = log10(N div df)`` with truncating division and no
 smoothing by default, and ``tf = 0.5 + 0.5 * freq / max_freq``. Postings are computed once; the per-document
 maximum and the per-term document frequency are aggregates joined back, never windows over a hot key, and
-the corpus size is a one-row table broadcast to every task.
+the corpus size is a scalar subquery computed once.
 """
 
 from __future__ import annotations
@@ -63,17 +63,18 @@ def document_frequency(postings: DataFrame) -> DataFrame:
 
 
 def inverse_document_frequency(df: DataFrame, n_docs: DataFrame, division: str = "integer") -> DataFrame:
-    """``term, df, idf`` with ``idf = log10(N div df)`` ('integer') or ``log10(N / df)`` ('real')."""
+    """``term, df, idf`` with ``idf = log10(N div df)`` ('integer') or ``log10(N / df)`` ('real').
+
+    ``n_docs`` is a one-row frame; its value enters as a scalar subquery, computed once.
+    """
+    n = n_docs.select("n_docs").scalar()
     if division == "integer":
-        ratio = F.expr("n_docs div df").cast("double")
+        ratio = ((n - n % F.col("df")) / F.col("df")).cast("double")
     elif division == "real":
-        ratio = F.col("n_docs") / F.col("df")
+        ratio = n / F.col("df")
     else:
         raise ValueError("division must be 'integer' or 'real'")
-    return (
-        df.crossJoin(F.broadcast(n_docs))
-        .select("term", "df", F.log10(ratio).alias("idf"))
-    )
+    return df.select("term", "df", F.log10(ratio).alias("idf"))
 
 
 def augmented_tf(postings: DataFrame) -> DataFrame:

@@ -117,10 +117,10 @@ stats AS (
   UNION ALL
   SELECT 'taxed', round, count(*), sum(rank) FROM taxed GROUP BY round
 )
-SELECT v.variant, CAST(r.round AS INTEGER) AS round, coalesce(s.n_pages, 0) AS n_pages,
+SELECT g.variant, CAST(g.round AS INTEGER) AS round, coalesce(s.n_pages, 0) AS n_pages,
        coalesce(s.total_rank, 0.0) AS total_rank
-FROM (SELECT 'ideal' AS variant UNION ALL SELECT 'taxed') v CROSS JOIN rounds r
-LEFT JOIN stats s ON s.variant = v.variant AND s.round = r.round
+FROM (SELECT v.variant, r.round FROM (SELECT 'ideal' AS variant UNION ALL SELECT 'taxed') v, rounds r) g
+LEFT JOIN stats s ON s.variant = g.variant AND s.round = g.round
 """
 
 SEARCH_TITLES_SQL = f"WITH {LINK_ROWS} SELECT id, title FROM titles WHERE title LIKE '%surfing%'"

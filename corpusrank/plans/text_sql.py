@@ -48,7 +48,8 @@ n_tokenized AS (SELECT count(DISTINCT doc_id) AS n FROM termed WHERE len(terms)
 
 
 def _tfidf(n_table: str, division: str) -> str:
-    ratio = "CAST(n.n // d.df AS DOUBLE)" if division == "integer" else "n.n / d.df"
+    n = f"(SELECT n FROM {n_table})"
+    ratio = f"CAST({n} // d.df AS DOUBLE)" if division == "integer" else f"{n} / d.df"
     return f"""
 WITH {POSTINGS}
 SELECT p.doc_id, p.term, p.freq,
@@ -56,7 +57,7 @@ SELECT p.doc_id, p.term, p.freq,
        d.df,
        log10({ratio}) AS idf,
        (0.5 + 0.5 * p.freq / k.max_freq) * log10({ratio}) AS tfidf
-FROM postings p JOIN peaks k USING (doc_id) JOIN dfs d USING (term) CROSS JOIN {n_table} n
+FROM postings p JOIN peaks k USING (doc_id) JOIN dfs d USING (term)
 """
 
 
@@ -156,9 +157,9 @@ SELECT CAST(doc_id % 20 AS INTEGER) AS shard, doc_id, term, count(*) AS freq FRO
 
 DOCUMENT_FREQUENCY_SQL = f"WITH {POSTINGS} SELECT term, df FROM dfs"
 
-IDF_INTEGER_SQL = f"WITH {POSTINGS} SELECT term, df, log10(CAST(n.n // df AS DOUBLE)) AS idf FROM dfs CROSS JOIN n_ids n"
+IDF_INTEGER_SQL = f"WITH {POSTINGS} SELECT term, df, log10(CAST((SELECT n FROM n_ids) // df AS DOUBLE)) AS idf FROM dfs"
 
-IDF_REAL_SQL = f"WITH {POSTINGS} SELECT term, df, log10(n.n / df) AS idf FROM dfs CROSS JOIN n_ids n"
+IDF_REAL_SQL = f"WITH {POSTINGS} SELECT term, df, log10((SELECT n FROM n_ids) / df) AS idf FROM dfs"
 
 AUGMENTED_TF_SQL = f"""
 WITH {POSTINGS}
@@ -205,8 +206,8 @@ def _sentence_weights(n_table: str) -> str:
 WITH {POSTINGS}, {SENTENCE_SPLIT},
 weights AS (
   SELECT p.doc_id, p.term,
-         (0.5 + 0.5 * p.freq / k.max_freq) * log10(CAST(n.n // d.df AS DOUBLE)) AS tfidf
-  FROM postings p JOIN peaks k USING (doc_id) JOIN dfs d USING (term) CROSS JOIN {n_table} n
+         (0.5 + 0.5 * p.freq / k.max_freq) * log10(CAST((SELECT n FROM {n_table}) // d.df AS DOUBLE)) AS tfidf
+  FROM postings p JOIN peaks k USING (doc_id) JOIN dfs d USING (term)
 ),
 sentence_terms AS (
   SELECT line_id, doc_id, pos,

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql.utils import AnalysisException
 
-from conftest import link_frame, title_frame
+from tests.helpers import link_frame, title_frame
 from corpusrank import fs
 from corpusrank.operators import graph
 from corpusrank.sources.links import read_adjacency

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from conftest import dump_frame
+from tests.helpers import dump_frame
 from corpusrank.operators import profiles
 from corpusrank.operators.numbering import sequence_number
 from corpusrank.plans.quality_jobs import merge_current_articles

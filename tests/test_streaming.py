@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from conftest import dump_frame, link_frame
+from tests.helpers import dump_frame, link_frame
 from corpusrank.operators import graph, profiles, quality
 from corpusrank.plans import streaming_jobs
 from corpusrank.sources import dump

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import dump_frame
+from tests.helpers import dump_frame
 from corpusrank.functions import text as T
 from corpusrank.operators import profiles, relevance
 from corpusrank.sources import dump
