@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from corpusrank import fs
 from corpusrank.session import fresh_dir
 
-# The reference's topic pattern and injection target; both are SQL LIKE patterns, case-sensitive.
+# The default topic pattern and injection target; both are case-sensitive SQL LIKE patterns.
 TOPIC_PATTERN = "%surfing%"
 TARGET_PATTERN = "Rocky_Mountain_National_Park"
 

@@ -158,3 +158,22 @@ def graph_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_end_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.dead_end_pages(_edges(spark, data_dir), titles(spark, data_dir))
+
+
+# ---------------------------------------------------------------- SQL access
+
+
+def publish_views(spark: SparkSession, data_dir: str, taxed: bool = False, prefix: str = "") -> list[str]:
+    """Register the graph as temporary views for SQL: ``edges`` (src, dst), ``titles`` (id, title) and
+    ``ranks`` (id, rank, after 25 rounds). Returns the view names.
+
+    Example: ``spark.sql("SELECT t.title, r.rank FROM ranks r JOIN titles t USING (id) ORDER BY rank DESC")``.
+    """
+    views = {
+        f"{prefix}edges": _edges(spark, data_dir),
+        f"{prefix}titles": titles(spark, data_dir),
+        f"{prefix}ranks": ranks(spark, data_dir, taxed=taxed),
+    }
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    return list(views)

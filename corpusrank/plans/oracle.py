@@ -82,4 +82,5 @@ REFERENCE_SQL: dict[str, str] = {
     "number_documents": T.NUMBER_DOCUMENTS_SQL,
     "bigram_counts": T.BIGRAM_COUNTS_SQL,
     "document_bigram_counts": T.DOCUMENT_BIGRAM_COUNTS_SQL,
+    "trigram_counts": T.TRIGRAM_COUNTS_SQL,
 }

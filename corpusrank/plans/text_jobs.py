@@ -73,6 +73,11 @@ def document_bigram_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.ngram_counts(_articles(spark, data_dir), n=2, per_document=True)
 
 
+def trigram_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus frequency of each run of three adjacent terms within a line."""
+    return profiles.ngram_counts(_articles(spark, data_dir), n=3)
+
+
 def raw_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw tokens of every dump line and write them as 'token TAB freq' lines."""
     counts = profiles.word_count(dump_lines(spark, data_dir), text_col="line")

@@ -124,6 +124,15 @@ DOCUMENT_BIGRAM_COUNTS_SQL = (
     f"WITH {TERMS}{BIGRAMS} SELECT doc_id, ngram, count(*) AS freq FROM bigram_rows GROUP BY doc_id, ngram"
 )
 
+TRIGRAM_COUNTS_SQL = f"""
+WITH {TERMS}
+SELECT ngram, count(*) AS freq FROM (
+  SELECT unnest(list_transform(range(1, len(terms) - 1),
+                               lambda i: terms[i] || ' ' || terms[i + 1] || ' ' || terms[i + 2])) AS ngram
+  FROM termed
+) GROUP BY ngram
+"""
+
 RAW_WORD_COUNT_SQL = r"""
 SELECT token, count(*) AS freq
 FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM dump_lines)

@@ -145,3 +145,15 @@ def test_state_folder_helpers(spark, scratch):
     assert not fs.exists(spark, f"{scratch}/none")
     with pytest.raises(AnalysisException):
         spark.read.parquet(f"{scratch}/none").collect()
+
+
+def test_publish_views_answers_sql(spark, data_root):
+    from corpusrank.plans.graph_jobs import publish_views
+
+    names = publish_views(spark, f"{data_root}/sf0.001", prefix="small_")
+    assert names == ["small_edges", "small_titles", "small_ranks"]
+    best = spark.sql(
+        "SELECT r.id FROM small_ranks r JOIN small_titles t USING (id) ORDER BY round(r.rank, 9) DESC, r.id LIMIT 1"
+    ).first()
+    top = graph.top_ranks(spark.table("small_ranks"), k=1).first()
+    assert best.id == top.id
