@@ -57,18 +57,19 @@ def terms(text: Column) -> Column:
     """Normalised terms of a body, in order.
 
     Pieces are cut at space, tab, LF, CR and FF; every character that is not an ASCII letter or digit is
-    deleted from a piece; it is lower-cased; empty pieces are dropped. Deleting first and then taking the
-    runs of letters and digits does all of this in two passes over the text.
+    deleted from a piece; it is lower-cased; empty pieces are dropped. Deleting first and then splitting at
+    runs of break characters does all of this in two passes over the text; only the first and last piece
+    can come out empty.
     """
-    kept = F.regexp_replace(text, rf"[^A-Za-z0-9{TOKEN_BREAKS}]", "")
-    return F.coalesce(F.regexp_extract_all(F.lower(kept), F.lit("[a-z0-9]+"), 0), F.array().cast("array<string>"))
+    kept = F.regexp_replace(text, rf"[^A-Za-z0-9{TOKEN_BREAKS}]+", "")
+    pieces = F.split(F.lower(kept), rf"[{TOKEN_BREAKS}]+", -1)
+    return F.coalesce(F.array_remove(pieces, ""), F.array().cast("array<string>"))
 
 
 def raw_tokens(text: Column) -> Column:
     """Maximal runs of characters other than space, tab, LF, CR and FF, unchanged."""
-    return F.coalesce(
-        F.regexp_extract_all(text, F.lit(rf"[^{TOKEN_BREAKS}]+"), 0), F.array().cast("array<string>")
-    )
+    pieces = F.split(text, rf"[{TOKEN_BREAKS}]+", -1)
+    return F.coalesce(F.array_remove(pieces, ""), F.array().cast("array<string>"))
 
 
 def sentences(text: Column) -> Column:
