@@ -117,6 +117,45 @@ def saved_rounds(spark, state_dir: str) -> list[int]:
     return sorted(rounds)
 
 
+# A source with more out-links than this is spread over several partitions of the edge table.
+MAX_LINKS_PER_SPLIT = 1 << 20
+
+
+def _salted_links(edge_rows: DataFrame, partitions: int, max_links: int) -> tuple[DataFrame, DataFrame]:
+    """Weighted edges partitioned by (src, split), and the split count of every source.
+
+    A source with ``d`` out-links gets ``ceil(d / max_links)`` splits; its edges are dealt to the splits
+    by a hash of the target (the same after any recomputation), so a source's edges spread over its splits
+    as evenly as its distinct targets allow.
+    """
+    degrees = out_degree(edge_rows).withColumn(
+        "_splits", F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(max_links))).cast("int")
+    )
+    links = (
+        edge_rows.join(degrees, "src")
+        .withColumn("_split", F.pmod(F.xxhash64("dst"), F.col("_splits")).cast("int"))
+        .select("src", "_split", "dst", "out_degree")
+        .repartition(partitions, "src", "_split")
+    )
+    splits = degrees.where(F.col("_splits") > 1).select(F.col("src").alias("id"), "_splits")
+    return links, splits
+
+
+def _salted_step(links: DataFrame, splits: DataFrame, ranks: DataFrame, damping: float | None) -> DataFrame:
+    spread_ranks = (
+        ranks.join(splits, "id", "left")
+        .select("id", "rank", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)).alias("_split"))
+    )
+    received = (
+        links.join(spread_ranks, (links["src"] == spread_ranks["id"]) & (links["_split"] == spread_ranks["_split"]))
+        .select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
+        .groupBy("dst")
+        .agg(F.sum("contribution").alias("_sum"))
+    )
+    rank = F.col("_sum") if damping is None else F.lit(1.0 - damping) + F.lit(damping) * F.col("_sum")
+    return received.select(F.col("dst").alias("id"), rank.alias("rank"))
+
+
 def pagerank(
     edge_rows: DataFrame,
     iterations: int = 25,
@@ -124,6 +163,7 @@ def pagerank(
     state_dir: str | None = None,
     checkpoint_every: int = 5,
     on_round: Callable[[int, DataFrame], None] | None = None,
+    max_links_per_split: int = MAX_LINKS_PER_SPLIT,
 ) -> DataFrame:
     """PageRank over edge rows for a fixed number of rounds: ``id, rank``.
 
@@ -136,6 +176,10 @@ def pagerank(
     Ranks are written to ``state_dir`` (a fresh folder in the shared work folder by default) every
     ``checkpoint_every`` rounds and after the last one; a run whose ``state_dir`` already holds saved
     rounds resumes from the latest one. ``on_round`` sees every round's ranks, round 0 included.
+
+    Edges are partitioned by source, which lines up with the ranks of the previous round. When some source
+    has more than ``max_links_per_split`` out-links (checked with one small aggregate), its edges are
+    split over several partitions and its rank is sent to each of them, so no task carries a hot source.
     """
     spark = edge_rows.sparkSession
     state_dir = state_dir or fresh_dir(spark, "pagerank")
@@ -153,12 +197,27 @@ def pagerank(
         return ranks
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = weighted_links(edge_rows).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    widest = out_degree(edge_rows).agg(F.max("out_degree")).first()[0] or 0
+    if widest > max_links_per_split:
+        links, splits = _salted_links(edge_rows, partitions, max_links_per_split)
+        links = links.persist(StorageLevel.MEMORY_AND_DISK)
+        splits = splits.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [links, splits]
+
+        def step(current: DataFrame) -> DataFrame:
+            return _salted_step(links, splits, current, damping)
+    else:
+        links = weighted_links(edge_rows).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [links]
+
+        def step(current: DataFrame) -> DataFrame:
+            return _step(links, current, damping)
+
     try:
         if on_round is not None and start == 0:
             on_round(0, ranks)
         for round_no in range(start + 1, iterations + 1):
-            ranks = _step(links, ranks, damping)
+            ranks = step(ranks)
             if round_no % every == 0 or round_no == iterations:
                 path = _round_path(state_dir, round_no)
                 ranks.write.parquet(path)
@@ -166,7 +225,8 @@ def pagerank(
             if on_round is not None:
                 on_round(round_no, ranks)
     finally:
-        links.unpersist()
+        for frame in cached:
+            frame.unpersist()
     return ranks
 
 

@@ -157,3 +157,12 @@ def test_publish_views_answers_sql(spark, data_root):
     ).first()
     top = graph.top_ranks(spark.table("small_ranks"), k=1).first()
     assert best.id == top.id
+
+
+def test_hot_sources_are_split_without_changing_ranks(spark):
+    hot = ["1: " + " ".join(str(2 + i % 7) for i in range(40)), "2: 1 3", "3: 1", "4: 1 2 3", "5: 5 1", "6: 9", "7: 1"]
+    edge_rows = edges_of(spark, hot)
+    plain = {r.id: r.rank for r in graph.pagerank(edge_rows, 6, 0.85).collect()}
+    split = {r.id: r.rank for r in graph.pagerank(edge_rows, 6, 0.85, max_links_per_split=3).collect()}
+    assert sorted(plain) == sorted(split)
+    assert all(math.isclose(plain[k], split[k], rel_tol=1e-12) for k in plain)
