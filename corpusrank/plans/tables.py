@@ -6,7 +6,6 @@ and ``page_titles.parquet`` (the title dictionary, ``page_id, title``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +24,12 @@ def spread(df: DataFrame) -> DataFrame:
     """``df``, rebalanced over the cluster when its scan yields fewer tasks than there are cores.
 
     A large input already arrives in many splits and is returned as it is. A small file (fewer splits
-    than cores, so at most one split size per core) would otherwise be parsed by a single task; it is
-    rebalanced and kept in the cache, so filters run after the rebalancing and later jobs in the same
-    session reuse it.
+    than cores, so at most one split size per core) would otherwise be tokenised by a single task; it is
+    rebalanced round-robin. Column pruning and cheap row filters still reach the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        return df.repartition(cores)
     return df
 
 
