@@ -121,3 +121,45 @@ def test_current_articles_merge_is_idempotent(spark, scratch):
     again = sorted((r.doc_id, r.text) for r in merge_current_articles(candidates, table).collect())
     assert again == first
     assert sorted((r.doc_id, r.text) for r in read_snapshot(spark, table).collect()) == first
+
+
+def read_in_file_order(folder):
+    import glob
+
+    lines = []
+    for part in sorted(glob.glob(f"{folder}/part-*")):
+        lines += open(part).read().splitlines()
+    return lines
+
+
+def test_global_order_survives_across_part_files(spark, scratch):
+    counts = spark.createDataFrame(
+        [(f"t{i:04d}", (i * 37) % 11) for i in range(2000)], "term string, freq bigint"
+    ).repartition(6)
+    write_delimited(counts.orderBy(F.desc("freq"), "term"), f"{scratch}/profile", ["term", "freq"])
+    keys = [(-int(f), t) for t, f in (line.split("\t") for line in read_in_file_order(f"{scratch}/profile"))]
+    assert len(keys) == 2000 and keys == sorted(keys)
+
+
+def test_vocabulary_shards_put_digits_last_and_sort_each_shard(spark, scratch):
+    import glob
+
+    from corpusrank.sources.exports import write_sorted_shards
+
+    terms = ["zebra", "42", "apple", "kiwi", "lemon", "quartz", "9lives", "echo", "dog", "pear"]
+    vocab = spark.createDataFrame([(t,) for t in terms], "term string")
+    sharded = vocab.withColumn("shard", profiles.vocabulary_shard(F.col("term")))
+    write_sorted_shards(sharded, f"{scratch}/vocab", "shard", [F.col("term")], ["term"])
+    got = {}
+    for folder in sorted(glob.glob(f"{scratch}/vocab/shard=*")):
+        got[int(folder.rsplit("=", 1)[1])] = read_in_file_order(folder)
+    assert got == {
+        0: ["apple", "dog"], 1: ["echo", "kiwi"], 2: ["lemon", "pear"], 3: ["quartz", "zebra"], 4: ["42", "9lives"],
+    }
+
+
+def test_frequency_bands_have_inclusive_upper_bounds(spark):
+    freqs = [10001, 10000, 101, 100, 11, 10, 6, 5, 4, 3]
+    df = spark.createDataFrame([(f,) for f in freqs], "freq bigint")
+    got = [r.band for r in df.select(profiles.frequency_band(F.col("freq")).alias("band")).collect()]
+    assert got == [0, 1, 1, 2, 2, 3, 3, 4, 4, 5]
