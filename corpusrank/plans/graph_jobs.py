@@ -15,7 +15,7 @@ from corpusrank.plans.tables import LINK_LINES, adjacency, table_path, titles
 from corpusrank.session import work_dir
 
 ROUNDS = 25
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
