@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusrank import fs
-from corpusrank.session import fresh_dir
+from corpusrank.session import fresh_dir, materialize
 
 # The default topic pattern and injection target; both are case-sensitive SQL LIKE patterns.
 TOPIC_PATTERN = "%surfing%"
@@ -164,6 +164,7 @@ def pagerank(
     checkpoint_every: int = 5,
     on_round: Callable[[int, DataFrame], None] | None = None,
     max_links_per_split: int = MAX_LINKS_PER_SPLIT,
+    kept: list[DataFrame] | None = None,
 ) -> DataFrame:
     """PageRank over edge rows for a fixed number of rounds: ``id, rank``.
 
@@ -175,7 +176,9 @@ def pagerank(
 
     Ranks are written to ``state_dir`` (a fresh folder in the shared work folder by default) every
     ``checkpoint_every`` rounds and after the last one; a run whose ``state_dir`` already holds saved
-    rounds resumes from the latest one. ``on_round`` sees every round's ranks, round 0 included.
+    rounds resumes from the latest one. ``on_round`` sees every round's ranks, round 0 included. When
+    ``kept`` is a list, every computed round's ranks are persisted and appended to it, so that later reads
+    of intermediate rounds need no recomputation; the caller unpersists them.
 
     Edges are partitioned by source, which lines up with the ranks of the previous round. When some source
     has more than ``max_links_per_split`` out-links (checked with one small aggregate), its edges are
@@ -218,6 +221,9 @@ def pagerank(
             on_round(0, ranks)
         for round_no in range(start + 1, iterations + 1):
             ranks = step(ranks)
+            if kept is not None:
+                ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+                kept.append(ranks)
             if round_no % every == 0 or round_no == iterations:
                 path = _round_path(state_dir, round_no)
                 ranks.write.parquet(path)
@@ -231,27 +237,44 @@ def pagerank(
 
 
 def pagerank_mass_by_round(edge_rows: DataFrame, iterations: int = 25, state_root: str | None = None) -> DataFrame:
-    """Per variant ('ideal', 'taxed') and round 0..iterations: ``n_pages`` holding a rank and ``total_rank``."""
+    """Per variant ('ideal', 'taxed') and round 0..iterations: ``n_pages`` holding a rank and ``total_rank``.
+
+    Each round's ranks stay persisted while the rounds run (saved every five rounds as usual). All rounds
+    are then tagged and aggregated together in one shuffle, and rounds where no page kept a rank get zeros
+    from a grid of every (variant, round).
+    """
     spark = edge_rows.sparkSession
     state_root = state_root or fresh_dir(spark, "pagerank-mass")
-    stats = []
+    tagged: list[DataFrame] = []
+    kept: list[DataFrame] = []
     for variant, damping in (("ideal", None), ("taxed", DAMPING)):
 
         def record(round_no: int, ranks: DataFrame, variant=variant) -> None:
-            stats.append(
-                ranks.agg(
-                    F.count(F.lit(1)).alias("n_pages"),
-                    F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
-                ).select(
-                    F.lit(variant).alias("variant"), F.lit(round_no).alias("round"), "n_pages", "total_rank"
-                )
-            )
-
-        pagerank(edge_rows, iterations, damping, f"{state_root}/{variant}", checkpoint_every=1, on_round=record)
-    result = stats[0]
-    for part in stats[1:]:
-        result = result.unionByName(part)
-    return result
+            tagged.append(ranks.select(F.lit(variant).alias("variant"), F.lit(round_no).alias("round"), "rank"))
+
+        pagerank(edge_rows, iterations, damping, f"{state_root}/{variant}", on_round=record, kept=kept)
+    rows = tagged[0]
+    for part in tagged[1:]:
+        rows = rows.unionByName(part)
+    stats = rows.groupBy("variant", "round").agg(
+        F.count(F.lit(1)).alias("n_pages"), F.sum("rank").alias("total_rank")
+    )
+    per_variant = iterations + 1
+    grid = spark.range(0, 2 * per_variant).select(
+        F.when(F.col("id") < per_variant, F.lit("ideal")).otherwise(F.lit("taxed")).alias("variant"),
+        (F.col("id") % per_variant).cast("int").alias("round"),
+    )
+    result = grid.join(stats, ["variant", "round"], "left").select(
+        "variant",
+        "round",
+        F.coalesce(F.col("n_pages"), F.lit(0)).cast("bigint").alias("n_pages"),
+        F.coalesce(F.col("total_rank"), F.lit(0.0)).alias("total_rank"),
+    )
+    try:
+        return materialize(result, f"{state_root}/stats")
+    finally:
+        for frame in kept:
+            frame.unpersist()
 
 
 def top_ranks(ranks: DataFrame, k: int | None = 10, precision: int = 9) -> DataFrame:
