@@ -166,3 +166,10 @@ def test_hot_sources_are_split_without_changing_ranks(spark):
     split = {r.id: r.rank for r in graph.pagerank(edge_rows, 6, 0.85, max_links_per_split=3).collect()}
     assert sorted(plain) == sorted(split)
     assert all(math.isclose(plain[k], split[k], rel_tol=1e-12) for k in plain)
+
+
+def test_link_bomb_fails_clearly_without_a_target(spark):
+    adjacency = read_adjacency(link_frame(spark, TOPIC_LINKS))
+    titles = title_frame(spark, ["Windsurfing", "Body_surfing", "Surfing", "Ocean", "Elsewhere"])
+    with pytest.raises(Exception, match="no page title is LIKE 'Rocky_Mountain_National_Park'"):
+        graph.link_bomb(adjacency, titles).collect()
