@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusrank.llm import lengths, mixing, packing
+from corpusrank.llm import lengths, line_quality, mixing, packing, simhash, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,18 @@ def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, repeated or dropped so that every source weighs the same."""
     return mixing.mix_sources(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, repeated payloads as revisits."""
+    return warc.archive_pages(table(spark, data_dir, "pages"), smallest=1000)
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality counts and verdict of every document."""
+    return line_quality.judge_documents(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash over three-word shingles and its group of near-duplicates."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"), words_per_shingle=3, most_bits=3)
