@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusrank.llm import lengths, line_quality, mixing, packing, simhash, warc
+from corpusrank.llm import (
+    credentials,
+    lengths,
+    line_quality,
+    main_text,
+    mixing,
+    packing,
+    simhash,
+    top_scores,
+    warc,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +56,19 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash over three-word shingles and its group of near-duplicates."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"), words_per_shingle=3, most_bits=3)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every vector whose id is divisible by 50."""
+    vectors = table(spark, data_dir, "embeddings")
+    return top_scores.top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, as counts and spans."""
+    return credentials.summarised_secrets(credentials.find_secrets(table(spark, data_dir, "documents")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(table(spark, data_dir, "pages"))
