@@ -13,6 +13,7 @@ from corpusrank.llm import (
     main_text,
     mixing,
     packing,
+    repeats,
     simhash,
     top_scores,
     warc,
@@ -72,3 +73,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents"), length=400).drop("kept")
