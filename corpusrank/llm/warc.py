@@ -177,7 +177,9 @@ def normalise_streams(entries: DataFrame, folder: str) -> DataFrame:
         return pd.DataFrame({"archive": [target], "records": [count]})
 
     open_store_folder(folder)
-    grouped = entries.select("archive", "entry", "held_by").groupBy("archive")
+    archives = entries.select("archive").distinct().count()
+    # A task for each archive: these rows are few, but the work behind each is not.
+    grouped = entries.select("archive", "entry", "held_by").repartition(max(1, archives), "archive").groupBy("archive")
     return materialize(grouped.applyInPandas(rewrite, "archive string, records bigint"), f"{folder}/archives")
 
 
@@ -199,7 +201,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     rows = [_summary(file.read_at(p["length"], p["offset"])) for p in places[first : first + 1000]]
                     yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
-    return archives.select("archive").repartition("archive").mapInPandas(read, schema)
+    return archives.select("archive").repartition(max(1, archives.count()), "archive").mapInPandas(read, schema)
 
 
 def _summary(member: bytes) -> tuple:
@@ -225,7 +227,9 @@ def archive_pages(pages: DataFrame, smallest: int = 1000, folder: str | None = N
     archives = normalise_streams(mark_repeats(entries, smallest), f"{folder}/members")
     pages_of = entries.select("record_id", "page_id")
     holders = entries.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("holder"))
-    read = read_archives(archives).join(pages_of, "record_id").join(holders, "refers_to", "left")
+    # Written first: what comes out of a few archive names is far larger than Spark would guess for a join.
+    read = materialize(read_archives(archives), f"{folder}/read")
+    read = read.join(pages_of, "record_id").join(holders, "refers_to", "left")
     return read.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("holder").alias("refers_to"), "url", "record_id"
     )
