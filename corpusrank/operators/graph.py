@@ -2,14 +2,14 @@
 injection, and graph profiles.
 
 PageRank iterates over edge rows, never adjacency arrays, so a page with a huge list is spread over many
-tasks. The weighted edges are hash-partitioned by source once and persisted; each round's ranks come out
-of an aggregate hash-partitioned by target, which lines up with the edges for the next join, so a round
-shuffles only the partially aggregated contributions. Ranks are written to the shared work folder every
+tasks. The weighted edges are hash-partitioned by source and split once and persisted, so a round shuffles only the
+ranks and the partially aggregated contributions. Ranks are written to the shared work folder every
 few rounds; a later run with the same state folder resumes from the last saved round.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusrank import fs
+from corpusrank.operators.numbering import sequence_number
 from corpusrank.session import fresh_dir, materialize
 
 # The default topic pattern and injection target; both are case-sensitive SQL LIKE patterns.
@@ -104,32 +105,34 @@ def rank_step(edge_rows: DataFrame, ranks: DataFrame, damping: float | None = No
 # ---------------------------------------------------------------- PageRank
 
 
-def _round_path(state_dir: str, round_no: int) -> str:
-    return f"{state_dir}/round-{round_no:04d}"
+def saved_rounds(spark, state_dir: str) -> dict[int, str]:
+    """Rounds whose ranks were completely written below ``state_dir``, each with a complete attempt's folder.
 
-
-def saved_rounds(spark, state_dir: str) -> list[int]:
-    """Rounds whose ranks were completely written below ``state_dir``."""
-    rounds = []
+    Every save goes to an attempt folder of its own, so what a stopped run left half-written is never in the way.
+    """
+    rounds = {}
     for name in fs.child_names(spark, state_dir):
-        if name.startswith("round-") and fs.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            rounds.append(int(name.split("-", 1)[1]))
-    return sorted(rounds)
+        if not name.startswith("round-"):
+            continue
+        for attempt in fs.child_names(spark, f"{state_dir}/{name}"):
+            if fs.exists(spark, f"{state_dir}/{name}/{attempt}/_SUCCESS"):
+                rounds[int(name.split("-", 1)[1])] = f"{state_dir}/{name}/{attempt}"
+    return dict(sorted(rounds.items()))
 
 
-# A source with more out-links than this is spread over several partitions of the edge table.
-MAX_LINKS_PER_SPLIT = 1 << 20
+# A source's edges are split over partitions in parts of at most about this many.
+LINKS_PER_SPLIT = 1 << 20
 
 
-def _salted_links(edge_rows: DataFrame, partitions: int, max_links: int) -> tuple[DataFrame, DataFrame]:
-    """Weighted edges partitioned by (src, split), and the split count of every source.
+def _split_links(edge_rows: DataFrame, partitions: int, links_per_split: int) -> tuple[DataFrame, DataFrame]:
+    """Weighted edges partitioned by (src, split), and the sources that have several splits.
 
-    A source with ``d`` out-links gets ``ceil(d / max_links)`` splits; its edges are dealt to the splits
+    A source with ``d`` out-links gets ``ceil(d / links_per_split)`` splits; its edges are dealt to the splits
     by a hash of the target (the same after any recomputation), so a source's edges spread over its splits
     as evenly as its distinct targets allow.
     """
     degrees = out_degree(edge_rows).withColumn(
-        "_splits", F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(max_links))).cast("int")
+        "_splits", F.ceil(F.col("out_degree") / F.lit(links_per_split)).cast("int")
     )
     links = (
         edge_rows.join(degrees, "src")
@@ -137,17 +140,15 @@ def _salted_links(edge_rows: DataFrame, partitions: int, max_links: int) -> tupl
         .select("src", "_split", "dst", "out_degree")
         .repartition(partitions, "src", "_split")
     )
-    splits = degrees.where(F.col("_splits") > 1).select(F.col("src").alias("id"), "_splits")
-    return links, splits
+    return links, degrees.where(F.col("_splits") > 1).select(F.col("src").alias("id"), "_splits")
 
 
-def _salted_step(links: DataFrame, splits: DataFrame, ranks: DataFrame, damping: float | None) -> DataFrame:
-    spread_ranks = (
-        ranks.join(splits, "id", "left")
-        .select("id", "rank", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)).alias("_split"))
-    )
+def _split_step(links: DataFrame, splits: DataFrame, ranks: DataFrame, damping: float | None) -> DataFrame:
+    """One round over split links: every rank goes to each split of its page."""
+    last = F.coalesce(F.col("_splits"), F.lit(1)) - 1
+    sent = ranks.join(splits, "id", "left").select("id", "rank", F.explode(F.sequence(F.lit(0), last)).alias("_split"))
     received = (
-        links.join(spread_ranks, (links["src"] == spread_ranks["id"]) & (links["_split"] == spread_ranks["_split"]))
+        links.join(sent, (links["src"] == sent["id"]) & (links["_split"] == sent["_split"]))
         .select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
         .groupBy("dst")
         .agg(F.sum("contribution").alias("_sum"))
@@ -163,7 +164,7 @@ def pagerank(
     state_dir: str | None = None,
     checkpoint_every: int = 5,
     on_round: Callable[[int, DataFrame], None] | None = None,
-    max_links_per_split: int = MAX_LINKS_PER_SPLIT,
+    links_per_split: int = LINKS_PER_SPLIT,
     kept: list[DataFrame] | None = None,
 ) -> DataFrame:
     """PageRank over edge rows for a fixed number of rounds: ``id, rank``.
@@ -180,59 +181,39 @@ def pagerank(
     ``kept`` is a list, every computed round's ranks are persisted and appended to it, so that later reads
     of intermediate rounds need no recomputation; the caller unpersists them.
 
-    Edges are partitioned by source, which lines up with the ranks of the previous round. When some source
-    has more than ``max_links_per_split`` out-links (checked with one small aggregate), its edges are
-    split over several partitions and its rank is sent to each of them, so no task carries a hot source.
+    The edges are written once, so the link lines are parsed once. A source's edges are split into parts of about
+    ``links_per_split`` and its rank is sent to each, so no task carries a hot source.
     """
     spark = edge_rows.sparkSession
     state_dir = state_dir or fresh_dir(spark, "pagerank")
     every = max(1, checkpoint_every)
-    done = [r for r in saved_rounds(spark, state_dir) if r <= iterations]
-    if done:
-        start = done[-1]
-        ranks = spark.read.parquet(_round_path(state_dir, start))
-    else:
-        start = 0
-        ranks = initial_ranks(edge_rows)
-    if start == iterations:
+    done = {r: path for r, path in saved_rounds(spark, state_dir).items() if r <= iterations}
+    start = max(done, default=0)
+    if start == iterations and done:
+        ranks = spark.read.parquet(done[start])
         if on_round is not None:
             on_round(start, ranks)
         return ranks
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    widest = out_degree(edge_rows).agg(F.max("out_degree")).first()[0] or 0
-    if widest > max_links_per_split:
-        links, splits = _salted_links(edge_rows, partitions, max_links_per_split)
-        links = links.persist(StorageLevel.MEMORY_AND_DISK)
-        splits = splits.persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [links, splits]
-
-        def step(current: DataFrame) -> DataFrame:
-            return _salted_step(links, splits, current, damping)
-    else:
-        links = weighted_links(edge_rows).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [links]
-
-        def step(current: DataFrame) -> DataFrame:
-            return _step(links, current, damping)
-
+    edge_rows = materialize(edge_rows.select("src", "dst"), fresh_dir(spark, "pagerank-edges"))
+    ranks = spark.read.parquet(done[start]) if done else initial_ranks(edge_rows)
+    links, splits = _split_links(edge_rows, int(spark.conf.get("spark.sql.shuffle.partitions")), links_per_split)
+    links, splits = links.persist(StorageLevel.MEMORY_AND_DISK), splits.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if on_round is not None and start == 0:
             on_round(0, ranks)
         for round_no in range(start + 1, iterations + 1):
-            ranks = step(ranks)
+            ranks = _split_step(links, splits, ranks, damping)
             if kept is not None:
                 ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
                 kept.append(ranks)
             if round_no % every == 0 or round_no == iterations:
-                path = _round_path(state_dir, round_no)
-                ranks.write.parquet(path)
-                ranks = spark.read.parquet(path)
+                ranks = materialize(ranks, f"{state_dir}/round-{round_no:04d}/attempt-{uuid.uuid4().hex}")
             if on_round is not None:
                 on_round(round_no, ranks)
     finally:
-        for frame in cached:
-            frame.unpersist()
+        links.unpersist()
+        splits.unpersist()
     return ranks
 
 
@@ -277,12 +258,16 @@ def pagerank_mass_by_round(edge_rows: DataFrame, iterations: int = 25, state_roo
             frame.unpersist()
 
 
+def best_first(ranks: DataFrame, precision: int = 9) -> DataFrame:
+    return ranks.orderBy(F.desc(F.round("rank", precision)), F.asc("id"))
+
+
 def top_ranks(ranks: DataFrame, k: int | None = 10, precision: int = 9) -> DataFrame:
     """The ``k`` best pages (all when ``k`` is None), best first: ``id, rank``.
 
     Ranks are compared rounded to ``precision`` places; equal ones go to the smaller id.
     """
-    ordered = ranks.orderBy(F.desc(F.round("rank", precision)), F.asc("id"))
+    ordered = best_first(ranks, precision)
     return ordered.limit(k) if k is not None else ordered
 
 
@@ -292,11 +277,7 @@ def ranked_titles(ranks: DataFrame, titles: DataFrame, k: int | None = 10, preci
     The top ``k`` is cut before the join, so an untitled page shortens the list.
     """
     best = top_ranks(ranks, k, precision)
-    return (
-        best.join(titles, "id")
-        .select("id", "title", "rank")
-        .orderBy(F.desc(F.round("rank", precision)), F.asc("id"))
-    )
+    return best_first(best.join(titles, "id").select("id", "title", "rank"), precision)
 
 
 def top_titles(ranks: DataFrame, titles: DataFrame, k: int = 10, precision: int = 9) -> DataFrame:
@@ -305,6 +286,22 @@ def top_titles(ranks: DataFrame, titles: DataFrame, k: int = 10, precision: int
     return titles.join(F.broadcast(best), "id", "left_semi").select("id", "title")
 
 
+def rank_positions(ranks: DataFrame, name: str, precision: int = 9) -> DataFrame:
+    """Add ``name``, the 1-based place of each page by rank, best first; equal ranks go by the smaller id."""
+    keyed = ranks.withColumn("_place", F.struct((-F.round("rank", precision)).alias("r"), "id"))
+    return sequence_number(keyed, ["_place"], name=name).drop("_place")
+
+
+def rank_change(ideal: DataFrame, taxed: DataFrame) -> DataFrame:
+    """Both ranks of every page, its places by them, and how far taxation lifts it."""
+    left = rank_positions(ideal, "position_ideal").withColumnRenamed("rank", "rank_ideal")
+    right = rank_positions(taxed, "position_taxed").withColumnRenamed("rank", "rank_taxed")
+    return left.join(right, "id").select(
+        "id", "rank_ideal", "rank_taxed", "position_ideal", "position_taxed",
+        (F.col("position_ideal") - F.col("position_taxed")).alias("change"),
+    )
+
+
 # ---------------------------------------------------------------- topic ranking after link injection
 
 

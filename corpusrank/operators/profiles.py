@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusrank.functions import text as T
+from corpusrank.operators.numbering import sequence_number
+from corpusrank.session import fresh_dir, materialize
 
 
 def raw_tokens(lines: DataFrame, text_col: str = "line", key: str = "line_id") -> DataFrame:
@@ -98,3 +100,65 @@ def frequency_band(freq: Column) -> Column:
         .when(freq > 3, 4)
         .otherwise(5)
     )
+
+
+def collocations(articles: DataFrame) -> DataFrame:
+    """How much more often two terms stand side by side than chance: ``first_term, second_term, freq, pmi``.
+
+    ``pmi`` is the base-2 logarithm of a pair's count over the count expected from its first and second terms.
+    """
+    words = F.split("ngram", " ")
+    pairs = ngram_counts(articles, n=2).select(words[0].alias("first_term"), words[1].alias("second_term"), "freq")
+    pairs = materialize(pairs, fresh_dir(articles.sparkSession, "pairs"))
+    first = pairs.groupBy("first_term").agg(F.sum("freq").alias("_a"))
+    second = pairs.groupBy("second_term").agg(F.sum("freq").alias("_b"))
+    total = pairs.agg(F.sum("freq")).scalar()
+    pmi = F.log2(F.col("freq").cast("double") * total / (F.col("_a").cast("double") * F.col("_b")))
+    return pairs.join(first, "first_term").join(second, "second_term").select(
+        "first_term", "second_term", "freq", F.round(pmi, 6).alias("pmi")
+    )
+
+
+def document_lengths(articles: DataFrame) -> DataFrame:
+    """Terms, sentences and sentences of more than five terms of each id, summed over its lines."""
+    sizes = F.transform(T.sentences(F.col("text")), lambda sentence: F.size(T.terms(sentence)))
+    return articles.select("doc_id", F.size(T.terms(F.col("text"))).alias("_terms"), sizes.alias("_sizes")).groupBy("doc_id").agg(
+        F.sum("_terms").alias("n_terms"),
+        F.sum(F.size("_sizes")).alias("n_sentences"),
+        F.sum(F.size(F.filter("_sizes", lambda n: n > 5))).alias("n_scored_sentences"),
+    )
+
+
+def revisions(articles: DataFrame) -> DataFrame:
+    """The captures of each article in order, with the terms that each added and removed.
+
+    Returns ``line_id, doc_id, revision, n_terms, added, removed``. Only line ids are put in order; the term counts of a
+    capture and of the one before it are then matched by line and term.
+    """
+    spark = articles.sparkSession
+    in_order = F.struct(F.col("fetched_at").isNotNull().alias("timed"), "fetched_at", "line_id")
+    captures = articles.select("doc_id", "line_id", in_order.alias("_at"))
+    numbered = sequence_number(captures, ["doc_id", "_at"], name="_n").drop("_at")
+    numbered = materialize(numbered, fresh_dir(spark, "captures"))
+    firsts = numbered.groupBy("doc_id").agg(F.min("_n").alias("_first"))
+    numbered = numbered.join(firsts, "doc_id")
+    following = numbered.where(F.col("_n") > F.col("_first")).select((F.col("_n") - 1).alias("_n"), F.col("line_id").alias("_next"))
+    following = numbered.select("_n", "line_id").join(following, "_n").select("line_id", "_next")
+    counts = articles.select("line_id", F.explode(T.terms(F.col("text"))).alias("term")).groupBy("line_id", "term").agg(
+        F.count(F.lit(1)).alias("_here")
+    )
+    counts = materialize(counts, fresh_dir(spark, "capture-terms"))
+    before = counts.join(following, "line_id").select(F.col("_next").alias("line_id"), "term", (-F.col("_here")).alias("_change"))
+    changes = counts.select("line_id", "term", "_here", F.col("_here").alias("_change")).unionByName(
+        before.withColumn("_here", F.lit(0).cast("bigint"))
+    )
+    per_term = changes.groupBy("line_id", "term").agg(F.sum("_here").alias("_here"), F.sum("_change").alias("_change"))
+    totals = per_term.groupBy("line_id").agg(
+        F.sum("_here").alias("n_terms"),
+        F.sum(F.greatest("_change", F.lit(0))).alias("added"),
+        F.sum(F.greatest(-F.col("_change"), F.lit(0))).alias("removed"),
+    )
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return numbered.join(totals, "line_id", "left").select(
+        "line_id", "doc_id", (F.col("_n") - F.col("_first") + 1).alias("revision"), zero("n_terms"), zero("added"), zero("removed")
+    )

@@ -108,7 +108,11 @@ def tfidf(lines: DataFrame, n_mode: str = "ids", division: str = "integer", writ
     postings = document_term_counts(valid_articles(lines))
     if written:
         postings = materialize(postings, fresh_dir(lines.sparkSession, "postings"))
-    return tfidf_from_postings(postings, corpus_size(lines, n_mode), division)
+    if n_mode == "tokenized":
+        n_docs = postings.agg(F.count_distinct("doc_id").alias("n_docs"))
+    else:
+        n_docs = corpus_size(lines, n_mode)
+    return tfidf_from_postings(postings, n_docs, division)
 
 
 def number_documents(lines: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ next time it runs on the same inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusrank import fs
 from corpusrank.operators import graph
-from corpusrank.plans.tables import LINK_LINES, adjacency, table_path, titles
-from corpusrank.session import work_dir
+from corpusrank.plans.tables import LINK_LINES, adjacency, input_path, titles
+from corpusrank.session import fresh_dir, materialize, work_dir
+from corpusrank.sources.delimited import write_delimited
 
 ROUNDS = 25
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +25,7 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_dir(spark: SparkSession, data_dir: str, variant: str, rounds: int) -> str:
-    digest = fs.fingerprint(spark, [table_path(data_dir, LINK_LINES)])
+    digest = fs.fingerprint(spark, [input_path(spark, data_dir, LINK_LINES)])
     return f"{work_dir(spark)}/corpusrank/pagerank-state/{variant}-{rounds}-v{STATE_VERSION}-{digest}"
 
 
@@ -35,6 +37,14 @@ def ranks(spark: SparkSession, data_dir: str, taxed: bool = False, rounds: int =
     return graph.pagerank(_edges(spark, data_dir), rounds, damping, state_dir=state, checkpoint_every=5)
 
 
+def _written(ranked: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write titled ranks, best first, as 'id TAB title TAB rank' lines below ``out`` and return them in that order."""
+    out = out or fresh_dir(ranked.sparkSession, name)
+    table = graph.best_first(materialize(ranked, f"{out}/table"))
+    write_delimited(table, f"{out}/lines", ["id", "title", "rank"], escape=True)
+    return table
+
+
 # ---------------------------------------------------------------- link lists
 
 
@@ -96,13 +106,15 @@ def ranked_titles_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.ranked_titles(ranks(spark, data_dir), titles(spark, data_dir), k=None)
 
 
-def pagerank_top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pagerank_top_titles_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The PageRank entry point: ten best pages with title and rank after 25 ideal rounds."""
-    return graph.ranked_titles(ranks(spark, data_dir), titles(spark, data_dir), k=10)
+    best = graph.ranked_titles(ranks(spark, data_dir), titles(spark, data_dir), k=10)
+    return _written(best, "pagerank_top_titles", out)
 
 
-def pagerank_taxed_top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.ranked_titles(ranks(spark, data_dir, taxed=True), titles(spark, data_dir), k=10)
+def pagerank_taxed_top_titles_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    best = graph.ranked_titles(ranks(spark, data_dir, taxed=True), titles(spark, data_dir), k=10)
+    return _written(best, "pagerank_taxed_top_titles", out)
 
 
 def rank_top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +125,11 @@ def rank_taxed_top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.top_titles(ranks(spark, data_dir, taxed=True), titles(spark, data_dir), k=10)
 
 
+def pagerank_rank_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ideal and taxed ranks of every page, its places by both, and the change that taxation causes."""
+    return graph.rank_change(ranks(spark, data_dir), ranks(spark, data_dir, taxed=True))
+
+
 def pagerank_mass_by_round_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank_mass_by_round(_edges(spark, data_dir), ROUNDS)
 
@@ -139,10 +156,10 @@ def inject_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.inject_links(topic, graph.resolve_title(page_titles))
 
 
-def link_bomb_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_bomb_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The link-injection entry point: rank the surfing topic for two rounds after every topic page gains
     a link to the target, and list all ranked pages with their titles."""
-    return graph.link_bomb(adjacency(spark, data_dir), titles(spark, data_dir))
+    return _written(graph.link_bomb(adjacency(spark, data_dir), titles(spark, data_dir)), "link_bomb", out)
 
 
 def link_bomb_rank_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,17 +180,23 @@ def dead_end_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL access
 
 
-def publish_views(spark: SparkSession, data_dir: str, taxed: bool = False, prefix: str = "") -> list[str]:
-    """Register the graph as temporary views for SQL: ``edges`` (src, dst), ``titles`` (id, title) and
-    ``ranks`` (id, rank, after 25 rounds). Returns the view names.
-
-    Example: ``spark.sql("SELECT t.title, r.rank FROM ranks r JOIN titles t USING (id) ORDER BY rank DESC")``.
-    """
-    views = {
-        f"{prefix}edges": _edges(spark, data_dir),
-        f"{prefix}titles": titles(spark, data_dir),
-        f"{prefix}ranks": ranks(spark, data_dir, taxed=taxed),
-    }
+def publish_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the graph as temporary views for SQL: ``linktbl`` (from, to: a page and its merged link list),
+    ``titletbl`` (id, title) and ``ranktbl`` (id, rank, after 25 ideal rounds). Returns the view names."""
+    links = graph.merge_adjacency(adjacency(spark, data_dir)).select(F.col("src").alias("from"), F.col("dsts").alias("to"))
+    views = {"linktbl": links, "titletbl": titles(spark, data_dir), "ranktbl": ranks(spark, data_dir)}
     for name, frame in views.items():
         frame.createOrReplaceTempView(name)
     return list(views)
+
+
+TITLED_PAGES = """
+SELECT t.id, t.title, coalesce(cast(size(l.to) AS bigint), 0) AS links, r.rank
+FROM titletbl t LEFT JOIN linktbl l ON l.from = t.id LEFT JOIN ranktbl r ON r.id = t.id
+"""
+
+
+def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views and answer from them: every titled page with its number of links and its rank."""
+    publish_views(spark, data_dir)
+    return spark.sql(TITLED_PAGES)

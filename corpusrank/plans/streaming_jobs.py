@@ -1,6 +1,6 @@
 """Streaming jobs run to completion over a landing folder of Parquet files.
 
-Each function processes every file present in ``source`` (in batches of ``files_per_batch`` files),
+Each function processes every file present in ``source`` (all at once, or in batches of ``files_per_batch`` files),
 keeps its checkpoint and result log in ``state`` (a fresh folder in the shared work folder by default),
 and returns the result table. Calling it again with the same ``state`` after more files have landed
 continues from the saved progress.
@@ -18,7 +18,7 @@ LINK_LINES_SCHEMA = "line_id bigint, line string"
 
 
 def corpus_term_counts_stream(
-    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     state = state or fresh_dir(spark, "streaming_corpus_term_counts")
     jobs.stream_corpus_term_counts(
@@ -28,7 +28,7 @@ def corpus_term_counts_stream(
 
 
 def current_articles_stream(
-    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     state = state or fresh_dir(spark, "streaming_current_articles")
     jobs.stream_current_articles(
@@ -38,7 +38,7 @@ def current_articles_stream(
 
 
 def dump_quarantine_stream(
-    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Returns the quarantine; the article rows are in ``state``/articles (see ``valid_articles_of``)."""
     state = state or fresh_dir(spark, "streaming_dump_quarantine")
@@ -54,7 +54,7 @@ def valid_articles_of(spark: SparkSession, state: str) -> DataFrame:
 
 
 def adjacency_merge_stream(
-    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     state = state or fresh_dir(spark, "streaming_adjacency_merge")
     jobs.stream_adjacency_merge(

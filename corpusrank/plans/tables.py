@@ -1,7 +1,8 @@
 """Where a data folder keeps the three raw inputs, and how the jobs load them.
 
 A data folder holds ``dump_lines.parquet`` (article dump lines), ``link_lines.parquet`` (link-list lines)
-and ``page_titles.parquet`` (the title dictionary, ``page_id, title``).
+and ``page_titles.parquet`` (the title dictionary, ``page_id, title``). Each of them can be text instead: a file, or a
+folder of files, named ``dump_lines.txt``, ``link_lines.txt`` or ``page_titles.txt``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusrank import fs
 from corpusrank.sources.links import read_adjacency
+from corpusrank.sources.text_files import read_numbered_lines, read_titles
 
 DUMP_LINES = "dump_lines"
 LINK_LINES = "link_lines"
@@ -20,25 +23,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df``, rebalanced over the cluster when its scan yields fewer tasks than there are cores.
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input lies: its text if there is one, else its Parquet table."""
+    text = f"{data_dir.rstrip('/')}/{name}.txt"
+    return text if fs.exists(spark, text) else table_path(data_dir, name)
 
-    A large input already arrives in many splits and is returned as it is. A small file (fewer splits
-    than cores, so at most one split size per core) would otherwise be tokenised by a single task; it is
-    rebalanced round-robin. Column pruning and cheap row filters still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+
+def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = input_path(spark, data_dir, name)
+    return read_numbered_lines(spark, path) if path.endswith(".txt") else spark.read.parquet(path)
 
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(data_dir, DUMP_LINES)))
+    return _lines(spark, data_dir, DUMP_LINES)
 
 
 def link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(data_dir, LINK_LINES)))
+    return _lines(spark, data_dir, LINK_LINES)
 
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +49,7 @@ def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title dictionary as ``id, title``."""
-    return spark.read.parquet(table_path(data_dir, PAGE_TITLES)).select(F.col("page_id").alias("id"), "title")
+    path = input_path(spark, data_dir, PAGE_TITLES)
+    if path.endswith(".txt"):
+        return read_titles(spark, path)
+    return spark.read.parquet(path).select(F.col("page_id").alias("id"), "title")

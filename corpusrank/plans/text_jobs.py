@@ -1,8 +1,8 @@
 """Text jobs over a data folder's dump lines: parsing, word profiles, TF-IDF, summaries and sketches.
 
 Every function takes a session and a data folder (see :mod:`corpusrank.plans.tables`) and returns a
-DataFrame. Jobs that export files write them to a fresh folder below the shared work folder and return the
-rows read back from what they wrote.
+DataFrame. Jobs that export files write them to ``out``, by default a fresh folder below the shared work folder,
+and return the rows read back from what they wrote, in the order of the files.
 """
 
 from __future__ import annotations
@@ -78,61 +78,76 @@ def trigram_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.ngram_counts(_articles(spark, data_dir), n=3)
 
 
-def raw_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which adjacent terms belong together."""
+    return profiles.collocations(_articles(spark, data_dir))
+
+
+def document_lengths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of each article in terms and sentences."""
+    return profiles.document_lengths(_articles(spark, data_dir))
+
+
+def article_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures of each article in order, with the terms added and removed."""
+    return profiles.revisions(_articles(spark, data_dir))
+
+
+def raw_word_count_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count raw tokens of every dump line and write them as 'token TAB freq' lines."""
     counts = profiles.word_count(dump_lines(spark, data_dir), text_col="line")
-    out = fresh_dir(spark, "raw_word_count")
+    out = out or fresh_dir(spark, "raw_word_count")
     write_delimited(counts, out, ["token", "freq"])
     schema = StructType([StructField("token", StringType()), StructField("freq", LongType())])
     return read_delimited(spark, out, schema)
 
 
-def vocabulary_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_profile_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The vocabulary in five first-character shards, each written as its own sorted file set."""
     vocab = profiles.vocabulary(_articles(spark, data_dir))
     sharded = vocab.withColumn("shard", profiles.vocabulary_shard(F.col("term")))
-    out = fresh_dir(spark, "vocabulary_profile")
+    out = out or fresh_dir(spark, "vocabulary_profile")
     write_sorted_shards(sharded, out, "shard", [F.col("term")], ["term"])
-    return read_shards(spark, out, "shard").select("shard", F.col("value").alias("term"))
+    return read_shards(spark, out, "shard").select("shard", F.col("value").alias("term")).orderBy("shard", "term")
 
 
-def document_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_profile_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Postings by id, most frequent term first, written as 'doc_id TAB term TAB freq' in that order."""
     postings = profiles.document_term_counts(_articles(spark, data_dir))
     ordered = postings.orderBy("doc_id", F.desc("freq"), "term")
-    out = fresh_dir(spark, "document_profile")
+    out = out or fresh_dir(spark, "document_profile")
     write_delimited(ordered, out, ["doc_id", "term", "freq"])
     schema = StructType(
         [StructField("doc_id", LongType()), StructField("term", StringType()), StructField("freq", LongType())]
     )
-    return read_delimited(spark, out, schema)
+    return read_delimited(spark, out, schema).orderBy("doc_id", F.desc("freq"), "term")
 
 
-def corpus_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_profile_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """All terms by frequency descending, written as 'term TAB freq' in one global order."""
     counts = profiles.corpus_term_counts(_articles(spark, data_dir))
-    out = fresh_dir(spark, "corpus_profile")
+    out = out or fresh_dir(spark, "corpus_profile")
     write_delimited(counts.orderBy(F.desc("freq"), "term"), out, ["term", "freq"])
     schema = StructType([StructField("term", StringType()), StructField("freq", LongType())])
-    return read_delimited(spark, out, schema)
+    return read_delimited(spark, out, schema).orderBy(F.desc("freq"), "term")
 
 
-def frequency_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_bands_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Corpus counts in six frequency bands, each band written as its own ordered file set."""
     counts = profiles.corpus_term_counts(_articles(spark, data_dir))
     banded = counts.withColumn("band", profiles.frequency_band(F.col("freq")).cast("int"))
-    out = fresh_dir(spark, "frequency_bands")
+    out = out or fresh_dir(spark, "frequency_bands")
     write_sorted_shards(banded, out, "band", [F.desc("freq"), F.col("term")], ["term", "freq"])
     parts = F.split(F.col("value"), TAB, -1)
     return read_shards(spark, out, "band").select(
         "band", F.get(parts, 0).alias("term"), F.get(parts, 1).cast("bigint").alias("freq")
-    )
+    ).orderBy("band", F.desc("freq"), "term")
 
 
-def document_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_shards_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Postings in 20 document shards, each document whole in one shard, written in order."""
     postings = profiles.document_term_counts(_articles(spark, data_dir))
-    out = fresh_dir(spark, "document_shards")
+    out = out or fresh_dir(spark, "document_shards")
     write_document_shards(postings, out, n=20)
     parts = F.split(F.col("value"), TAB, -1)
     return read_shards(spark, out, "shard").select(
@@ -140,7 +155,7 @@ def document_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(parts, 0).cast("bigint").alias("doc_id"),
         F.get(parts, 1).alias("term"),
         F.get(parts, 2).cast("bigint").alias("freq"),
-    )
+    ).orderBy("shard", "doc_id", F.desc("freq"), "term")
 
 
 # ---------------------------------------------------------------- relevance
@@ -184,32 +199,32 @@ def tfidf_real_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return relevance.tfidf(dump_lines(spark, data_dir), n_mode="ids", division="real")
 
 
-def _tfidf_table(spark: SparkSession, data_dir: str, n_mode: str, name: str) -> tuple[DataFrame, str]:
-    out = fresh_dir(spark, name)
+def _tfidf_table(spark: SparkSession, data_dir: str, n_mode: str, name: str, out: str | None) -> tuple[DataFrame, str]:
+    out = out or fresh_dir(spark, name)
     table = materialize(relevance.tfidf(dump_lines(spark, data_dir), n_mode=n_mode), f"{out}/table")
     return table, out
 
 
-def tfidf_by_line_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_by_line_count_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """TF-IDF with the number of non-empty lines as corpus size; writes the TF and TF-IDF tables."""
-    table, out = _tfidf_table(spark, data_dir, "rows", "tfidf_by_line_count")
+    table, out = _tfidf_table(spark, data_dir, "rows", "tfidf_by_line_count", out)
     write_delimited(table, f"{out}/tf", ["doc_id", "freq", "tf", "term"], TAB)
     write_delimited(table, f"{out}/tfidf", ["doc_id", "freq", "tf", "tfidf", "term"], DASH)
     return table
 
 
-def tfidf_by_distinct_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_by_distinct_ids_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """TF-IDF with the number of distinct ids as corpus size; writes the TF and TF-IDF tables."""
-    table, out = _tfidf_table(spark, data_dir, "ids", "tfidf_by_distinct_ids")
+    table, out = _tfidf_table(spark, data_dir, "ids", "tfidf_by_distinct_ids", out)
     write_delimited(table, f"{out}/tf", ["doc_id", "freq", "tf", "term"], TAB)
     write_delimited(table, f"{out}/tfidf", ["doc_id", "freq", "tf", "tfidf", "term"], EQUALS)
     return table
 
 
-def tfidf_by_tokenized_docs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_by_tokenized_docs_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Three-stage TF-IDF whose corpus size counts ids with a term; the TF-IDF file set is in nine term
     shards."""
-    table, out = _tfidf_table(spark, data_dir, "tokenized", "tfidf_by_tokenized_docs")
+    table, out = _tfidf_table(spark, data_dir, "tokenized", "tfidf_by_tokenized_docs", out)
     table = table.withColumn("shard", profiles.term_shard_nine(F.col("term")).cast("int"))
     write_delimited(table, f"{out}/counts", ["doc_id", "term", "freq"], TAB)
     write_delimited(table, f"{out}/tf", ["doc_id", "term", "tf"], TAB)
@@ -228,8 +243,8 @@ def write_tfidf_text(spark: SparkSession, data_dir: str, path: str, overwrite: b
     write_delimited(weights, path, ["doc_id", "term", "tfidf"], TAB, overwrite=overwrite)
 
 
-def tfidf_text_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "tfidf_text_export")
+def tfidf_text_export_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_dir(spark, "tfidf_text_export")
     write_tfidf_text(spark, data_dir, out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
@@ -277,24 +292,24 @@ def top_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.top_sentences(_scores(spark, data_dir, "top5", "rows"), k=3)
 
 
-def _summaries(spark: SparkSession, data_dir: str, scoring: str, ties: str, n_mode: str, name: str) -> DataFrame:
+def _summaries(spark: SparkSession, data_dir: str, scoring: str, ties: str, n_mode: str, name: str, out: str | None) -> DataFrame:
     lines = dump_lines(spark, data_dir)
     articles = dump.valid_articles(lines)
     result = summary.summarize(articles, _weights(lines, n_mode), 3, scoring, ties)
-    out = fresh_dir(spark, name)
+    out = out or fresh_dir(spark, name)
     table = materialize(result, f"{out}/table")
     write_delimited(table, f"{out}/summaries", ["doc_id", "summary"], TAB, escape=True)
     return table
 
 
-def article_summaries_top5_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_summaries_top5_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Three-sentence summaries under five-heaviest-term scoring; writes 'doc_id TAB summary' lines."""
-    return _summaries(spark, data_dir, "top5", "collapse", "rows", "article_summaries_top5")
+    return _summaries(spark, data_dir, "top5", "collapse", "rows", "article_summaries_top5", out)
 
 
-def article_summaries_top3_distinct_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_summaries_top3_distinct_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Three-sentence summaries under three-largest-distinct-weight scoring; writes 'doc_id TAB summary'."""
-    return _summaries(spark, data_dir, "top3_distinct", "collapse", "ids", "article_summaries_top3_distinct")
+    return _summaries(spark, data_dir, "top3_distinct", "collapse", "ids", "article_summaries_top3_distinct", out)
 
 
 def article_summaries_keep_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:

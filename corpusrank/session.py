@@ -1,12 +1,11 @@
 """Spark session settings and the shared work folder.
 
-Every job that cuts lineage or exports files writes below one shared folder: the one the cluster names in
-``spark.checkpoint.dir``. Only a local session without that setting gets a private folder of its own.
+Every job that cuts lineage or exports files writes below one shared folder: the one that the session names in
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,33 +20,31 @@ DEFAULT_CONF = {
 
 
 def build_session(
-    master: str | None = None, app_name: str = "corpusrank", conf: dict[str, str] | None = None
+    master: str | None = None,
+    app_name: str = "corpusrank",
+    conf: dict[str, str] | None = None,
+    work_folder: str | None = None,
 ) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs are tuned for."""
+    """Build (or reuse) a session with the settings the jobs are tuned for.
+
+    ``work_folder`` is a folder that all executors share; leave it out where the cluster sets
+    ``spark.checkpoint.dir`` already.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    work = {"spark.checkpoint.dir": work_folder} if work_folder else {}
+    for key, value in {**DEFAULT_CONF, **work, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
-
-    Read from ``spark.checkpoint.dir``. A local session without it gets a fresh folder; a cluster session
-    without it is refused, since a machine-local folder would not survive the loss of an executor.
-    """
+    """The shared folder for checkpoints and written tables, as ``spark.checkpoint.dir`` names it."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="corpusrank-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir, or pass work_folder to build_session: a folder all executors share")
+    return configured.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

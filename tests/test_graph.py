@@ -1,6 +1,7 @@
-"""Link lists, PageRank and link injection on the small graphs of the project's own examples."""
+"""Link lists, PageRank and link injection on small graphs with results worked out by hand."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql.utils import AnalysisException
@@ -10,13 +11,9 @@ from corpusrank import fs
 from corpusrank.operators import graph
 from corpusrank.sources.links import read_adjacency
 
-FOUR = ["1: 2 3 4", "2: 1 4", "3: 1", "4: 2 3"]
+TRIANGLE = ["1: 2 3", "2: 3", "3: 1"]
 REPEATS = ["1: 2 2 3", "2: 2 3", "3: 4", "3: 4"]
-DEAD_ENDS = [
-    "13: 5534647", "14: 4116750", "15: 4095634", "16: 5534647", "17: 5703728", "18: 4207272",
-    "19: 2402613", "20: 2402613", "22: 4095634", "23: 5688890",
-    "24: 205444 530901 1601519 2583882 3072654 3492254 3498305 4096317 4189168 4638601 4751151 5242252",
-]
+DEAD_ENDS = ["21: 31", "22: 31", "23: 32 33 34 35"]
 
 
 def edges_of(spark, lines):
@@ -41,15 +38,14 @@ def test_merge_keeps_repeats_and_joins_lines(spark):
 
 @pytest.mark.parametrize(
     "rounds, ideal, taxed",
-    [(1, (1.5, 0.833333), (1.425, 0.858333)), (2, (1.25, 0.916667), (1.244375, 0.918542)),
-     (25, (1.333333, 0.888889), (1.298246, 0.900585))],
+    [(1, (1.0, 0.5, 1.5), (1.0, 0.575, 1.425)), (2, (1.5, 0.5, 1.0), (1.36125, 0.575, 1.06375)),
+     (40, (1.2, 0.6, 1.2), (1.163369, 0.644432, 1.192199))],
 )
-def test_four_page_graph(spark, scratch, rounds, ideal, taxed):
-    for damping, (first, others) in ((None, ideal), (0.85, taxed)):
-        ranks = ranks_of(spark, FOUR, rounds, damping)
-        assert math.isclose(ranks[1], first, abs_tol=1e-6)
-        assert all(math.isclose(ranks[p], others, abs_tol=1e-6) for p in (2, 3, 4))
-        assert math.isclose(sum(ranks.values()), 4.0, abs_tol=1e-9)
+def test_graph_without_dead_ends(spark, rounds, ideal, taxed):
+    for damping, expected in ((None, ideal), (0.85, taxed)):
+        ranks = ranks_of(spark, TRIANGLE, rounds, damping)
+        assert all(math.isclose(ranks[p], e, abs_tol=1e-5) for p, e in zip((1, 2, 3), expected))
+        assert math.isclose(sum(ranks.values()), 3.0, abs_tol=1e-9)
 
 
 @pytest.mark.parametrize(
@@ -69,28 +65,29 @@ def test_repeats_self_link_and_dead_end(spark, rounds, ideal, taxed):
 
 def test_only_dead_ends(spark):
     one = ranks_of(spark, DEAD_ENDS, 1)
-    assert len(one) == 19
-    assert one[2402613] == one[4095634] == one[5534647] == 2.0
-    assert math.isclose(one[205444], 1 / 12)
+    assert one == {31: 2.0, 32: 0.25, 33: 0.25, 34: 0.25, 35: 0.25}
     assert ranks_of(spark, DEAD_ENDS, 2) == {}
 
 
 def test_resume_from_saved_round(spark, scratch):
-    edge_rows = edges_of(spark, FOUR)
+    edge_rows = edges_of(spark, TRIANGLE)
     state = f"{scratch}/resume"
     graph.pagerank(edge_rows, 10, None, state, checkpoint_every=5)
-    assert graph.saved_rounds(spark, state) == [5, 10]
+    assert list(graph.saved_rounds(spark, state)) == [5, 10]
+    # A run that was stopped while it saved round 15 leaves a folder without a success marker.
+    spark.range(3).write.parquet(f"{state}/round-0015/attempt-stopped")
+    os.remove(f"{state}/round-0015/attempt-stopped/_SUCCESS")
     resumed = {r.id: r.rank for r in graph.pagerank(edge_rows, 25, None, state, checkpoint_every=5).collect()}
-    fresh = ranks_of(spark, FOUR, 25)
-    assert graph.saved_rounds(spark, state) == [5, 10, 15, 20, 25]
+    fresh = ranks_of(spark, TRIANGLE, 25)
+    assert list(graph.saved_rounds(spark, state)) == [5, 10, 15, 20, 25]
     assert all(math.isclose(resumed[k], fresh[k], rel_tol=1e-12) for k in fresh)
 
 
 def test_mass_by_round(spark):
     rows = graph.pagerank_mass_by_round(edges_of(spark, DEAD_ENDS), 3).collect()
     got = {(r.variant, r.round): (r.n_pages, r.total_rank) for r in rows}
-    assert got[("ideal", 0)] == (11, 11.0)
-    assert got[("ideal", 1)][0] == 19
+    assert got[("ideal", 0)] == (3, 3.0)
+    assert got[("ideal", 1)] == (5, 3.0)
     assert got[("ideal", 2)] == (0, 0.0)
     assert got[("taxed", 3)] == (0, 0.0)
 
@@ -150,12 +147,11 @@ def test_state_folder_helpers(spark, scratch):
 def test_publish_views_answers_sql(spark, data_root):
     from corpusrank.plans.graph_jobs import publish_views
 
-    names = publish_views(spark, f"{data_root}/sf0.001", prefix="small_")
-    assert names == ["small_edges", "small_titles", "small_ranks"]
+    assert publish_views(spark, f"{data_root}/sf0.001") == ["linktbl", "titletbl", "ranktbl"]
     best = spark.sql(
-        "SELECT r.id FROM small_ranks r JOIN small_titles t USING (id) ORDER BY round(r.rank, 9) DESC, r.id LIMIT 1"
+        "SELECT r.id FROM ranktbl r JOIN titletbl t USING (id) ORDER BY round(r.rank, 9) DESC, r.id LIMIT 1"
     ).first()
-    top = graph.top_ranks(spark.table("small_ranks"), k=1).first()
+    top = graph.top_ranks(spark.table("ranktbl"), k=1).first()
     assert best.id == top.id
 
 
@@ -163,7 +159,7 @@ def test_hot_sources_are_split_without_changing_ranks(spark):
     hot = ["1: " + " ".join(str(2 + i % 7) for i in range(40)), "2: 1 3", "3: 1", "4: 1 2 3", "5: 5 1", "6: 9", "7: 1"]
     edge_rows = edges_of(spark, hot)
     plain = {r.id: r.rank for r in graph.pagerank(edge_rows, 6, 0.85).collect()}
-    split = {r.id: r.rank for r in graph.pagerank(edge_rows, 6, 0.85, max_links_per_split=3).collect()}
+    split = {r.id: r.rank for r in graph.pagerank(edge_rows, 6, 0.85, links_per_split=3).collect()}
     assert sorted(plain) == sorted(split)
     assert all(math.isclose(plain[k], split[k], rel_tol=1e-12) for k in plain)
 
