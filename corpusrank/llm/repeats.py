@@ -8,7 +8,10 @@ windows have equal anchors, so only places that share an anchor can repeat each
 2. Contexts that occur more than once repeat as a whole and stand for all their copies from here on.
 3. The different contexts of one anchor meet in one task. A suffix array over them puts equal windows side by side,
    and the common prefixes of neighbours tell which windows repeat.
-4. Repeated windows are joined into spans, and the bytes they cover are removed.
+4. A passage that very many documents have, each with other text around it, gives its anchors more contexts than one
+   task should hold. These contexts go through the same steps again with longer anchors, which part windows that
+   reach into different surroundings. Anchors as long as a window end this: their contexts cannot differ.
+5. Repeated windows are joined into spans, and the bytes they cover are removed.
 
 Only contexts of shared anchors are sorted, a small part of a corpus, and copies count once.
 """
@@ -29,6 +32,8 @@ from corpusrank.session import fresh_dir, materialize
 
 BUFFER = 1 << 21
 SORTED_AT_ONCE = 1 << 18
+#: Different contexts of one anchor that one task compares; those of more frequent anchors are split further.
+COMPARED_IN_TASK = 1 << 12
 POSITION = np.uint64((1 << 24) - 1)
 ODD = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -60,21 +65,20 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:count], before[width - 1 : width - 1 + count])
 
 
-def anchored_contexts(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Cut joined texts, which end at ``ends``, into contexts.
+def anchored_contexts(text: bytes, ends: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """Cut joined texts, which end at ``ends``, into contexts by anchors of ``width`` bytes.
 
     Returns for each context the hash of its anchor, the hash of its text, the start of its first window and the
     number of its windows. No window crosses the end of a text.
     """
     values, powers, inverse = _hash_tables()
-    half = length // 2
     data = np.frombuffer(text, dtype=np.uint8)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values[data] * powers[: len(data)], out=sums[1:])
-    hashes = _mixed((sums[half:] - sums[:-half]) * inverse[: len(data) - half + 1])
+    hashes = _mixed((sums[width:] - sums[:-width]) * inverse[: len(data) - width + 1])
     # The position breaks ties, the same way in equal windows.
     keys = (hashes & ~POSITION) | np.arange(len(hashes), dtype=np.uint64)
-    anchors = (_sliding_minimum(keys, length - half + 1) & POSITION).astype(np.int64)
+    anchors = (_sliding_minimum(keys, length - width + 1) & POSITION).astype(np.int64)
     inside = np.repeat(ends, np.diff(ends, prepend=0))[: len(anchors)] >= np.arange(len(anchors)) + length
     windows = np.flatnonzero(inside)
     own = anchors[windows]
@@ -106,24 +110,24 @@ def _batches_of_texts(texts: list[bytes], length: int) -> Iterator[tuple[bytes,
         yield b"".join(parts), np.cumsum(list(map(len, parts))), np.array(numbers), np.array(offsets)
 
 
-def hashed_contexts(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor, context, doc_id, text_hash, start, windows`` for every context of every text."""
+def hashed_contexts(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """``anchor, context, doc_id, text_hash, origin, start, windows`` for every context of every text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, text_hashes = batch["doc_id"].astype("Int64"), batch["text_hash"].to_numpy()
-            encoded = [text.encode() for text in batch["text"]]
-            for joined, ends, numbers, offsets in _batches_of_texts(encoded, length):
-                anchors, contexts, starts, counts = anchored_contexts(joined, ends, length)
+            origins = batch["origin"].to_numpy()
+            for joined, ends, numbers, offsets in _batches_of_texts(batch["text"].tolist(), length):
+                anchors, contexts, starts, counts = anchored_contexts(joined, ends, length, width)
                 part = np.searchsorted(ends, starts, side="right")
                 begin = np.append(0, ends)[part]
                 yield pd.DataFrame({
                     "anchor": anchors.view(np.int64), "context": contexts.view(np.int64),
                     "doc_id": ids.take(numbers[part]).array, "text_hash": text_hashes[numbers[part]],
-                    "start": starts - begin + offsets[part], "windows": counts,
+                    "origin": origins[numbers[part]], "start": starts - begin + offsets[part], "windows": counts,
                 })
 
-    schema = "anchor bigint, context bigint, doc_id bigint, text_hash bigint, start bigint, windows bigint"
+    schema = "anchor bigint, context bigint, doc_id bigint, text_hash bigint, origin bigint, start bigint, windows bigint"
     return texts.mapInPandas(run, schema)
 
 
@@ -184,57 +188,78 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int
     return b"".join(kept), stretches
 
 
-def same_text(left: DataFrame, right: DataFrame) -> F.Column:
-    """Joins on the id and hash of a text; a null id equals a null id."""
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
+def same_text(left: DataFrame, right: DataFrame, *more: str) -> F.Column:
+    """Joins on the id and hash of a text, and on ``more`` columns; a null id equals a null id."""
+    same = left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
+    for name in more:
+        same &= left[name] == right[name]
+    return same
 
 
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
-    """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
+def repeated_spans(texts: DataFrame, length: int, width: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Find what repeated windows cover in texts (``doc_id, text_hash, origin, text``), by anchors of ``width`` bytes.
 
-    Texts are taken as UTF-8; matches stay within a document, may overlap and are judged on the input. Returns one
-    row per document: ``doc_id, n_bytes, n_removed, n_spans`` (separate removed stretches), ``kept_sha256`` of what is
-    left, and ``kept``, the remaining bytes, null where nothing was removed. A null text is empty. Repeated rows
-    repeat each other. An empty table gives no rows.
+    ``origin`` is the place of a text in its document. Returns the spans as ``doc_id, text_hash, start, stop``, which may
+    overlap, and those of the texts that share an anchor.
     """
-    if length < 16:
-        raise ValueError("passages have at least 16 bytes")
-    folder = fresh_dir(documents.sparkSession, "repeats")
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    long_enough = texts.where(F.octet_length("text") >= length)
-    hashed = materialize(hashed_contexts(long_enough, length), f"{folder}/hashed")
+    identity = ["doc_id", "text_hash", "origin"]
+    hashed = materialize(hashed_contexts(texts, length, width), f"{folder}/hashed")
     anchors = hashed.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
     shared = materialize(hashed.join(anchors, "anchor"), f"{folder}/shared")
 
     contexts = shared.groupBy("anchor", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "start", "windows")).alias("at")
+        F.count("*").alias("copies"), F.min(F.struct(*identity, "start", "windows")).alias("at")
     )
     contexts = materialize(contexts, f"{folder}/contexts")
-    several = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    asked = contexts.join(several, "anchor").groupBy("at.doc_id", "at.text_hash").agg(
-        F.collect_list(F.struct("anchor", "copies", "at.start", "at.windows")).alias("asked")
+    several = contexts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    asked = contexts.join(several, "anchor").groupBy(*[f"at.{name}" for name in identity]).agg(
+        F.collect_list(F.struct("anchor", "rivals", "copies", "at.start", "at.windows")).alias("asked")
     )
-    concerned = shared.groupBy("doc_id", "text_hash").agg(F.lit(1).alias("one")).drop("one")
-    concerned = concerned.join(asked, same_text(concerned, asked), "left").select(
-        concerned["doc_id"], concerned["text_hash"], "asked"
+    concerned = shared.select(*identity).distinct()
+    concerned = concerned.join(asked, same_text(concerned, asked, "origin"), "left").select(
+        *[concerned[name] for name in identity], "asked"
     )
-    concerned = long_enough.join(concerned, same_text(long_enough, concerned)).select(
-        long_enough["doc_id"], long_enough["text_hash"], F.col("text").cast("binary").alias("text"), "asked"
+    concerned = texts.join(concerned, same_text(texts, concerned, "origin")).select(
+        *[texts[name] for name in identity], "text", "asked"
     )
     concerned = materialize(concerned, f"{folder}/texts")
 
-    pieces = concerned.select("doc_id", "text_hash", "text", F.explode("asked").alias("a")).select(
-        "a.*", "doc_id", "text_hash",
+    pieces = concerned.select(*identity, "text", F.explode("asked").alias("a")).select(
+        "a.anchor", "a.rivals", "a.copies", "a.windows", "doc_id", "text_hash",
+        (F.col("origin") + F.col("a.start")).alias("start"),
         F.substring("text", (F.col("a.start") + 1).cast("int"), (F.col("a.windows") + length - 1).cast("int")).alias("piece"),
     )
-    partly = repeated_in_contexts(pieces, length)
     whole = shared.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"]).select(
-        "doc_id", "text_hash", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop")
+        "doc_id", "text_hash", (F.col("origin") + F.col("start")).alias("start"),
+        (F.col("origin") + F.col("start") + F.col("windows") + length - 1).alias("stop"),
     )
-    spans = partly.unionByName(whole).groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans")
+    few = F.col("rivals") <= COMPARED_IN_TASK
+    spans = whole.unionByName(repeated_in_contexts(pieces.where(few).drop("rivals"), length))
+    if not several.where(~few).isEmpty():
+        split = pieces.where(~few).select("doc_id", "text_hash", F.col("start").alias("origin"), F.col("piece").alias("text"))
+        longer = length - (length - width) // 8
+        spans = spans.unionByName(repeated_spans(split, length, longer, f"{folder}/{longer}")[0])
+    return spans, concerned.drop("asked")
+
+
+def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
+
+    Texts are taken as UTF-8; matches stay within a document, may overlap and are judged on the input. Returns one
+    row per document: ``doc_id, n_bytes, n_removed, n_spans`` (separate removed stretches), ``kept_sha256`` of what is
+    left, and ``kept``, the remaining bytes, null where nothing was removed. A null text is empty. Repeated rows
+    repeat each other. An empty table gives no rows.
+    """
+    if length < 16:
+        raise ValueError("passages have at least 16 bytes")
+    folder = fresh_dir(documents.sparkSession, "repeats")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    long_enough = texts.where(F.octet_length("text") >= length).select(
+        "doc_id", "text_hash", F.lit(0).cast("bigint").alias("origin"), F.col("text").cast("binary").alias("text")
     )
+    spans, concerned = repeated_spans(long_enough, length, length // 2, folder)
+    spans = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,7 +46,7 @@ def test_every_window_of_a_long_text_is_in_one_context(monkeypatch):
     windows = Counter()
     for joined, ends, numbers, offsets in repeats._batches_of_texts(texts, 64):
         assert len(joined) <= 300
-        _, _, starts, counts = repeats.anchored_contexts(joined, ends, 64)
+        _, _, starts, counts = repeats.anchored_contexts(joined, ends, 64, 32)
         for start, count in zip(starts.tolist(), counts.tolist()):
             part = int(np.searchsorted(ends, start, side="right"))
             begin = int(ends[part - 1]) if part else 0
@@ -53,7 +54,9 @@ def test_every_window_of_a_long_text_is_in_one_context(monkeypatch):
     assert windows == Counter((n, i) for n, text in enumerate(texts) for i in range(len(text) - 63))
 
 
-def test_removal_matches_brute_force(spark):
+@pytest.mark.parametrize("compared_in_task", [repeats.COMPARED_IN_TASK, 2])
+def test_removal_matches_brute_force(spark, monkeypatch, compared_in_task):
+    monkeypatch.setattr(repeats, "COMPARED_IN_TASK", compared_in_task)
     rng = random.Random(1)
     passages = [prose(i, 40) for i in range(4)]
     texts = [None, "", "short", "a" * 150, "é" * 90, prose(50, 900), prose(51, 30)]
