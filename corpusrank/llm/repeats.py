@@ -196,6 +196,19 @@ def same_text(left: DataFrame, right: DataFrame, *more: str) -> F.Column:
     return same
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, on: list[str], count: str) -> DataFrame:
+    """Join rows with unique ``keys``, whose column ``count`` says how many rows have each key.
+
+    Keys with more than a thousandth of all these rows, at most a thousand of them, are broadcast: their rows stay where
+    they are instead of meeting in one task. All other rows are shuffled by key.
+    """
+    total = keys.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) * 1000 > total
+    hot = F.broadcast(keys.where(frequent))
+    others = rows.join(hot, on, "left_anti").join(keys.where(~frequent), on)
+    return rows.join(hot, on).unionByName(others)
+
+
 def repeated_spans(texts: DataFrame, length: int, width: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Find what repeated windows cover in texts (``doc_id, text_hash, origin, text``), by anchors of ``width`` bytes.
 
@@ -204,15 +217,17 @@ def repeated_spans(texts: DataFrame, length: int, width: int, folder: str) -> tu
     """
     identity = ["doc_id", "text_hash", "origin"]
     hashed = materialize(hashed_contexts(texts, length, width), f"{folder}/hashed")
-    anchors = hashed.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
-    shared = materialize(hashed.join(anchors, "anchor"), f"{folder}/shared")
+    anchors = hashed.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
+    anchors = materialize(anchors, f"{folder}/anchors")
+    shared = materialize(join_counted(hashed, anchors, ["anchor"], "places").drop("places"), f"{folder}/shared")
 
     contexts = shared.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct(*identity, "start", "windows")).alias("at")
     )
     contexts = materialize(contexts, f"{folder}/contexts")
     several = contexts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    asked = contexts.join(several, "anchor").groupBy(*[f"at.{name}" for name in identity]).agg(
+    several = materialize(several, f"{folder}/several")
+    asked = join_counted(contexts, several, ["anchor"], "rivals").groupBy(*[f"at.{name}" for name in identity]).agg(
         F.collect_list(F.struct("anchor", "rivals", "copies", "at.start", "at.windows")).alias("asked")
     )
     concerned = shared.select(*identity).distinct()
@@ -229,7 +244,8 @@ def repeated_spans(texts: DataFrame, length: int, width: int, folder: str) -> tu
         (F.col("origin") + F.col("a.start")).alias("start"),
         F.substring("text", (F.col("a.start") + 1).cast("int"), (F.col("a.windows") + length - 1).cast("int")).alias("piece"),
     )
-    whole = shared.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"]).select(
+    copied = contexts.where("copies > 1").select("anchor", "context", "copies")
+    whole = join_counted(shared, copied, ["anchor", "context"], "copies").select(
         "doc_id", "text_hash", (F.col("origin") + F.col("start")).alias("start"),
         (F.col("origin") + F.col("start") + F.col("windows") + length - 1).alias("stop"),
     )
