@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -63,10 +65,12 @@ def lone_candidates(text: str, data: bytes, taken: list[tuple[int, str, int]]) -
     """``start, end, hash`` of random-looking strings that no fixed pattern covers. The value itself stays here."""
     if b"1" * 20 not in data.translate(OWNED_RUNS):
         return []
+    starts = [start for start, _, _ in taken]
+    reached = [0, *accumulate((end for _, _, end in taken), max)]
     return [
         (m.start(), m.end(), hashlib.sha256(m[0].encode()).hexdigest())
         for m in OWNED.finditer(text)
-        if looks_random(m[0]) and not any(start < m.end() and m.start() < end for start, _, end in taken)
+        if reached[bisect_left(starts, m.end())] <= m.start() and looks_random(m[0])
     ]
 
 
