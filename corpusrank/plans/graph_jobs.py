@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusrank import fs
-from corpusrank.operators import graph
+from corpusrank.operators import graph, link_scores
 from corpusrank.plans.tables import LINK_LINES, adjacency, input_path, titles
 from corpusrank.session import fresh_dir, materialize, work_dir
 from corpusrank.sources.delimited import write_delimited
@@ -177,6 +177,19 @@ def dead_end_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.dead_end_pages(_edges(spark, data_dir), titles(spark, data_dir))
 
 
+def clicks_to_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks each page is away from the link-injection target, over all pages that can reach it."""
+    page_titles = titles(spark, data_dir)
+    clicks = link_scores.clicks_to(_edges(spark, data_dir), graph.resolve_title(page_titles))
+    return clicks.join(page_titles, "id", "left").select("id", "title", "clicks")
+
+
+def hubs_and_authorities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a hub, which links to good authorities, and as an authority, which good hubs link to."""
+    scores = link_scores.hubs_and_authorities(_edges(spark, data_dir), ROUNDS)
+    return scores.join(titles(spark, data_dir), "id", "left").select("id", "title", "hub", "authority")
+
+
 # ---------------------------------------------------------------- SQL access
 
 
