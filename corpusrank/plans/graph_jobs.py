@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusrank import fs
-from corpusrank.operators import graph, link_scores
-from corpusrank.plans.tables import LINK_LINES, adjacency, input_path, titles
+from corpusrank.operators import graph, link_scores, mentions
+from corpusrank.plans.tables import LINK_LINES, adjacency, dump_lines, input_path, titles
 from corpusrank.session import fresh_dir, materialize, work_dir
 from corpusrank.sources.delimited import write_delimited
+from corpusrank.sources.dump import valid_articles
 
 ROUNDS = 25
 STATE_VERSION = 3
@@ -190,6 +191,12 @@ def hubs_and_authorities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(titles(spark, data_dir), "id", "left").select("id", "title", "hub", "authority")
 
 
+def link_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that articles lack: pages they name by title but do not link to."""
+    articles = valid_articles(dump_lines(spark, data_dir))
+    return mentions.link_suggestions(articles, titles(spark, data_dir), _edges(spark, data_dir))
+
+
 # ---------------------------------------------------------------- SQL access
 
 

@@ -6,6 +6,8 @@ what every target receives, so pages receiving nothing drop out exactly as in th
 
 from __future__ import annotations
 
+from corpusrank.plans.text_sql import TERMS
+
 # Well-formed link lines, parsed: source, the rest after the colon and white space, and its pieces.
 LINK_ROWS = r"""
 link_rows AS (
@@ -208,3 +210,21 @@ SELECT title, count(*) AS n_ids, min(page_id) AS min_id FROM page_titles GROUP B
 READ_TITLES_SQL = "SELECT row_number() OVER (ORDER BY page_id) AS id, title FROM page_titles"
 
 STREAMING_ADJACENCY_MERGE_SQL = MERGE_ADJACENCY_SQL
+
+LINK_SUGGESTIONS_SQL = f"""
+WITH {TERMS}, {LINK_ROWS},
+named AS (
+  SELECT id, title,
+         regexp_extract_all(lower(regexp_replace(replace(title, '_', ' '), '[^A-Za-z0-9 \\t\\n\\r\\f]', '', 'g')), '[a-z0-9]+') AS words
+  FROM titles
+),
+found AS (
+  SELECT o.doc_id, n.id AS page_id, n.title
+  FROM occurrences o JOIN named n ON o.term = n.words[1] JOIN termed t ON t.line_id = o.line_id
+  WHERE t.terms[o.pos + 1:o.pos + len(n.words)] = n.words
+)
+SELECT doc_id, page_id, title, count(*) AS mentions
+FROM found
+WHERE doc_id <> page_id AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.src = doc_id AND e.dst = page_id)
+GROUP BY doc_id, page_id, title
+"""

@@ -44,6 +44,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dump_line_quarantine": Q.DUMP_LINE_QUARANTINE_SQL,
     "dump_line_audit": Q.DUMP_LINE_AUDIT_SQL,
     "link_line_audit": Q.LINK_LINE_AUDIT_SQL,
+    "link_suggestions": G.LINK_SUGGESTIONS_SQL,
     "graph_profile": G.GRAPH_PROFILE_SQL,
     "dead_end_pages": G.DEAD_END_PAGES_SQL,
     "duplicate_titles": G.DUPLICATE_TITLES_SQL,

@@ -237,10 +237,10 @@ TFIDF_TEXT_SCHEMA = StructType(
 )
 
 
-def write_tfidf_text(spark: SparkSession, data_dir: str, path: str, overwrite: bool = False) -> None:
+def write_tfidf_text(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write the TF-IDF table as 'doc_id TAB term TAB tfidf' lines."""
     weights = relevance.tfidf(dump_lines(spark, data_dir))
-    write_delimited(weights, path, ["doc_id", "term", "tfidf"], TAB, overwrite=overwrite)
+    write_delimited(weights, path, ["doc_id", "term", "tfidf"], TAB)
 
 
 def tfidf_text_export_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

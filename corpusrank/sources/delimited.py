@@ -46,11 +46,10 @@ def write_delimited(
     path: str,
     columns: list[str] | None = None,
     sep: str = TAB,
-    overwrite: bool = False,
     partition_by: list[str] | None = None,
     escape: bool = False,
 ) -> None:
-    """Write ``df`` as delimited text at ``path``; fails when ``path`` exists unless ``overwrite``.
+    """Write ``df`` as delimited text at ``path``; fails when ``path`` exists.
 
     ``partition_by`` writes one folder per value of those columns; rows keep the order they have within
     each task, so a range-partitioned, locally sorted frame gives sorted part files. ``escape`` writes
@@ -59,7 +58,7 @@ def write_delimited(
     partition_by = partition_by or []
     columns = columns or [c for c in df.columns if c not in partition_by]
     out = df.select(*partition_by, delimited_column(columns, sep, escape).alias("value"))
-    writer = out.write.mode("overwrite" if overwrite else "errorifexists")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)

@@ -73,7 +73,7 @@ def test_delimited_writer_refuses_separator_and_existing_path(spark, scratch):
     write_delimited(ok, f"{scratch}/twice", ["doc_id", "term", "tfidf"])
     with pytest.raises(Exception, match="already exists"):
         write_delimited(ok, f"{scratch}/twice", ["doc_id", "term", "tfidf"])
-    write_delimited(ok, f"{scratch}/twice", ["doc_id", "term", "tfidf"], overwrite=True)
+    assert read_delimited(spark, f"{scratch}/twice", SCHEMA).count() == 1
 
 
 def test_escaped_free_text_stays_on_one_line(spark, scratch):
