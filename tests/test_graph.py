@@ -11,9 +11,12 @@ from corpusrank import fs
 from corpusrank.operators import graph
 from corpusrank.sources.links import read_adjacency
 
-TRIANGLE = ["1: 2 3", "2: 3", "3: 1"]
-REPEATS = ["1: 2 2 3", "2: 2 3", "3: 4", "3: 4"]
-DEAD_ENDS = ["21: 31", "22: 31", "23: 32 33 34 35"]
+# Every page links on, one of them twice to the same page.
+CLOSED = ["10: 20", "20: 10 30 30", "30: 10 20"]
+# Nobody links to 4, 5 links to itself, 6 has its line twice, and 7 links nowhere.
+LEAKING = ["4: 6", "5: 5 6 6 7", "6: 5 7", "6: 5 7"]
+# No page that is linked to links on.
+DEAD_ENDS = ["1: 2", "3: 2 4", "5: 4 6 6 7"]
 
 
 def edges_of(spark, lines):
@@ -32,45 +35,45 @@ def test_parse_link_lines(spark):
 
 
 def test_merge_keeps_repeats_and_joins_lines(spark):
-    merged = {r.src: r.dsts for r in graph.merge_adjacency(read_adjacency(link_frame(spark, REPEATS + ["1: 9", "5: "]))).collect()}
-    assert merged == {1: [2, 2, 3, 9], 2: [2, 3], 3: [4]}
+    merged = {r.src: r.dsts for r in graph.merge_adjacency(read_adjacency(link_frame(spark, LEAKING + ["5: 9", "4: "]))).collect()}
+    assert merged == {4: [6], 5: [5, 6, 6, 7, 9], 6: [5, 7]}
 
 
 @pytest.mark.parametrize(
     "rounds, ideal, taxed",
-    [(1, (1.0, 0.5, 1.5), (1.0, 0.575, 1.425)), (2, (1.5, 0.5, 1.0), (1.36125, 0.575, 1.06375)),
-     (40, (1.2, 0.6, 1.2), (1.163369, 0.644432, 1.192199))],
+    [(1, (5 / 6, 3 / 2, 2 / 3), (0.858333, 1.425, 0.716667)), (2, (5 / 6, 7 / 6, 1), (0.858333, 1.184167, 0.9575)),
+     (40, (6 / 7, 9 / 7, 6 / 7), (0.874651, 1.260861, 0.864488))],
 )
 def test_graph_without_dead_ends(spark, rounds, ideal, taxed):
     for damping, expected in ((None, ideal), (0.85, taxed)):
-        ranks = ranks_of(spark, TRIANGLE, rounds, damping)
-        assert all(math.isclose(ranks[p], e, abs_tol=1e-5) for p, e in zip((1, 2, 3), expected))
+        ranks = ranks_of(spark, CLOSED, rounds, damping)
+        assert all(math.isclose(ranks[p], e, abs_tol=1e-5) for p, e in zip((10, 20, 30), expected))
         assert math.isclose(sum(ranks.values()), 3.0, abs_tol=1e-9)
 
 
 @pytest.mark.parametrize(
     "rounds, ideal, taxed",
-    [(1, (1.166667, 0.833333, 1.0), (1.141667, 0.858333, 1.0)),
-     (2, (0.583333, 0.583333, 0.833333), (0.635208, 0.635208, 0.879583)),
-     (25, (0.0, 0.0, 0.0), (0.260870, 0.260870, 0.371739))],
+    [(1, (0.75, 1.5, 0.75), (0.7875, 1.425, 0.7875)),
+     (2, (0.9375, 0.375, 0.9375), (0.922969, 0.484688, 0.922969)),
+     (40, (0.0, 0.0, 0.0), (0.352214, 0.299691, 0.352214))],
 )
 def test_repeats_self_link_and_dead_end(spark, rounds, ideal, taxed):
     for damping, expected in ((None, ideal), (0.85, taxed)):
-        ranks = ranks_of(spark, REPEATS, rounds, damping)
-        assert sorted(ranks) == [2, 3, 4]
-        assert all(math.isclose(ranks[p], e, abs_tol=1e-6) for p, e in zip((2, 3, 4), expected))
+        ranks = ranks_of(spark, LEAKING, rounds, damping)
+        assert sorted(ranks) == [5, 6, 7]
+        assert all(math.isclose(ranks[p], e, abs_tol=1e-6) for p, e in zip((5, 6, 7), expected))
         if damping:
             assert min(ranks.values()) >= 0.15
 
 
 def test_only_dead_ends(spark):
     one = ranks_of(spark, DEAD_ENDS, 1)
-    assert one == {31: 2.0, 32: 0.25, 33: 0.25, 34: 0.25, 35: 0.25}
+    assert one == {2: 1.5, 4: 0.75, 6: 0.5, 7: 0.25}
     assert ranks_of(spark, DEAD_ENDS, 2) == {}
 
 
 def test_resume_from_saved_round(spark, scratch):
-    edge_rows = edges_of(spark, TRIANGLE)
+    edge_rows = edges_of(spark, CLOSED)
     state = f"{scratch}/resume"
     graph.pagerank(edge_rows, 10, None, state, checkpoint_every=5)
     assert list(graph.saved_rounds(spark, state)) == [5, 10]
@@ -78,7 +81,7 @@ def test_resume_from_saved_round(spark, scratch):
     spark.range(3).write.parquet(f"{state}/round-0015/attempt-stopped")
     os.remove(f"{state}/round-0015/attempt-stopped/_SUCCESS")
     resumed = {r.id: r.rank for r in graph.pagerank(edge_rows, 25, None, state, checkpoint_every=5).collect()}
-    fresh = ranks_of(spark, TRIANGLE, 25)
+    fresh = ranks_of(spark, CLOSED, 25)
     assert list(graph.saved_rounds(spark, state)) == [5, 10, 15, 20, 25]
     assert all(math.isclose(resumed[k], fresh[k], rel_tol=1e-12) for k in fresh)
 
@@ -87,7 +90,7 @@ def test_mass_by_round(spark):
     rows = graph.pagerank_mass_by_round(edges_of(spark, DEAD_ENDS), 3).collect()
     got = {(r.variant, r.round): (r.n_pages, r.total_rank) for r in rows}
     assert got[("ideal", 0)] == (3, 3.0)
-    assert got[("ideal", 1)] == (5, 3.0)
+    assert got[("ideal", 1)] == (4, 3.0)
     assert got[("ideal", 2)] == (0, 0.0)
     assert got[("taxed", 3)] == (0, 0.0)
 
@@ -120,13 +123,13 @@ def test_missing_target_fails_clearly(spark):
 
 
 def test_graph_profile_and_dead_ends(spark):
-    edge_rows = edges_of(spark, REPEATS)
-    titles = title_frame(spark, ["one", "two", "three"])
+    edge_rows = edges_of(spark, LEAKING)
+    titles = title_frame(spark, ["one", "two", "three", "four", "five", "six"])
     p = graph.graph_profile(edge_rows, titles).first()
-    assert (p.n_titles, p.n_sources, p.n_edges, p.n_targets, p.n_dead_ends) == (3, 3, 6, 3, 1)
+    assert (p.n_titles, p.n_sources, p.n_edges, p.n_targets, p.n_dead_ends) == (6, 3, 7, 3, 1)
     assert (p.n_self_links, p.n_repeated_edges, p.n_unlinked_sources, p.n_untitled) == (1, 1, 1, 1)
     ends = [tuple(r) for r in graph.dead_end_pages(edge_rows, titles).collect()]
-    assert ends == [(4, None, 1)]
+    assert ends == [(7, None, 2)]
 
 
 def test_top_titles_cut_before_join(spark):
@@ -169,3 +172,13 @@ def test_link_bomb_fails_clearly_without_a_target(spark):
     titles = title_frame(spark, ["Windsurfing", "Body_surfing", "Surfing", "Ocean", "Elsewhere"])
     with pytest.raises(Exception, match="no page title is LIKE 'Rocky_Mountain_National_Park'"):
         graph.link_bomb(adjacency, titles).collect()
+
+
+def test_rank_change_by_injected_links(spark):
+    adjacency = read_adjacency(link_frame(spark, TOPIC_LINKS))
+    titles = title_frame(spark, TOPIC_TITLES)
+    rows = graph.link_bomb_rank_change(adjacency, titles, "%surfing%", "Target_Park").collect()
+    # Without the injected links every page ends at 1/6.
+    assert {r.title: (round(6 * r.rank_before, 9), round(12 * r.rank_after, 9)) for r in rows} == {
+        title: (1, 3 if title == "Target_Park" else 1) for title in TOPIC_TITLES
+    }

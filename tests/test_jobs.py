@@ -106,3 +106,27 @@ def test_a_session_without_a_work_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.work_dir(Bare())
+
+
+def written(path):
+    return {line.rstrip("\n") for part in glob.glob(f"{path}/**/part-*", recursive=True) for line in open(part)}
+
+
+def test_layout_of_written_weights(spark, folder, scratch):
+    # "rope" is in one document; the corpus counts 5 non-empty lines, 3 ids and 2 documents with terms.
+    text_jobs.tfidf_by_line_count_job(spark, folder, f"{scratch}/lines")
+    assert f"12-2-1.0-{math.log10(5)}-rope" in written(f"{scratch}/lines/tfidf")
+    text_jobs.tfidf_by_distinct_ids_job(spark, folder, f"{scratch}/ids")
+    assert "12\t2\t1.0\trope" in written(f"{scratch}/ids/tf")
+    assert f"12=2=1.0={math.log10(3)}=rope" in written(f"{scratch}/ids/tfidf")
+    text_jobs.tfidf_by_tokenized_docs_job(spark, folder, f"{scratch}/docs")
+    assert "12\trope\t2" in written(f"{scratch}/docs/counts")
+    assert "12\trope\t1.0" in written(f"{scratch}/docs/tf")
+    assert f"12\trope\t{math.log10(2)}" in written(f"{scratch}/docs/tfidf/shard=5")
+
+
+@pytest.mark.parametrize("name", ["article_summaries_top5", "article_summaries_top3_distinct"])
+def test_layout_of_written_summaries(spark, folder, scratch, name):
+    getattr(text_jobs, f"{name}_job")(spark, folder, f"{scratch}/{name}")
+    lines = written(f"{scratch}/{name}/summaries")
+    assert len(lines) == 3 and {"12\trope rope kite 42. ", "7\tThe kite sank. "} < lines

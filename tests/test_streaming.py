@@ -1,12 +1,14 @@
 """Streaming jobs: results equal the batch jobs over all input, across stops and restarts."""
 
 from datetime import datetime
+from pathlib import Path
 
 from tests.helpers import dump_frame, link_frame
 from corpusrank.operators import graph, profiles, quality
 from corpusrank.plans import streaming_jobs
 from corpusrank.sources import dump
 from corpusrank.sources.links import read_adjacency
+from corpusrank.sources.tables import append_batch, read_batches
 
 LINES = [
     "A<====>1<====>alpha beta beta",
@@ -71,3 +73,11 @@ def test_adjacency_merge_counts_repeated_lines_once(spark, scratch):
     expected = graph.merge_adjacency(read_adjacency(lines))
     assert sorted((r.src, r.dsts) for r in got.collect()) == sorted((r.src, r.dsts) for r in expected.collect())
     assert {r.src: r.dsts for r in got.collect()} == {1: [2, 3, 4], 2: [1]}
+
+
+def test_a_repeated_micro_batch_counts_once(spark, scratch):
+    log, rows = f"{scratch}/log", spark.createDataFrame([("kite", 2)], "term string, freq bigint")
+    for batch_id in (0, 1, 1):
+        append_batch(rows, log, batch_id)
+    (Path(log) / "batch-000000000001" / "attempt-0-stopped").mkdir()
+    assert read_batches(spark, log, rows.schema).count() == 2

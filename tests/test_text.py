@@ -151,3 +151,24 @@ def test_bigrams_stay_within_a_line(spark):
     lines = ["A<====>1<====>a b. c", "A<====>1<====>d e"]
     rows = profiles.ngram_counts(dump.valid_articles(dump_frame(spark, lines)), 2, per_document=True).collect()
     assert sorted((r.doc_id, r.ngram, r.freq) for r in rows) == [(1, "a b", 1), (1, "b c", 1), (1, "d e", 1)]
+
+
+def test_trigrams_stay_within_a_line(spark):
+    articles = dump.valid_articles(dump_frame(spark, ["A<====>1<====>x y z x y z", "A<====>1<====>y z"]))
+    found = {tuple(r) for r in profiles.ngram_counts(articles, 3).collect()}
+    assert found == {("x y z", 2), ("y z x", 1), ("z x y", 1)}
+
+
+def test_nine_term_shards(spark):
+    firsts = {"0": 0, "9": 0, "a": 0, "c": 0, "d": 1, "f": 1, "g": 2, "i": 2, "j": 3, "l": 3, "m": 4, "o": 4,
+              "p": 5, "r": 5, "s": 6, "u": 6, "v": 7, "x": 7, "y": 8, "z": 8}
+    terms = spark.createDataFrame([(first + "q",) for first in firsts], "term string")
+    shards = terms.select("term", profiles.term_shard_nine(F.col("term"))).collect()
+    assert {term[0]: shard for term, shard in shards} == firsts
+
+
+def test_top_terms_break_ties_by_term(spark):
+    rows = [(1, "b", 0.5), (1, "a", 0.5 - 1e-12), (1, "c", 0.7), (2, "z", 0.0)]
+    weights = spark.createDataFrame(rows, "doc_id bigint, term string, tfidf double")
+    found = relevance.top_terms(weights, k=2).select("doc_id", "rank", "term").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "c"), (1, 2, "a"), (2, 1, "z")]
