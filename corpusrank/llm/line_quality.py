@@ -60,8 +60,8 @@ def measure(text: str, host: str) -> tuple:
 def measured_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """One row per document with its counts and hashed lines, written to the work folder.
 
-    ``row`` numbers the rows, so repeated or null document ids stay apart. ``anchors`` are the two smallest line
-    keys of a document: they stay the same in copies of it.
+    ``row`` numbers the rows, so repeated or null document ids stay apart. ``content`` is a hash of all line keys of
+    a document: it is the same in copies of it and differs between others.
     """
     schema = (
         "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -80,7 +80,7 @@ def measured_documents(documents: DataFrame, host: str = "source") -> DataFrame:
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
     )
     measured = texts.mapInPandas(run, schema).select(
-        F.monotonically_increasing_id().alias("row"), "*", F.slice(F.array_sort("line_keys"), 1, 2).alias("anchors")
+        F.monotonically_increasing_id().alias("row"), "*", F.xxhash64(F.array_sort("line_keys")).alias("content")
     )
     return materialize(measured, fresh_dir(documents.sparkSession, "line-quality"))
 
@@ -88,11 +88,10 @@ def measured_documents(documents: DataFrame, host: str = "source") -> DataFrame:
 def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
     """Keys of lines that more than ``most_documents`` different documents of one host hold.
 
-    Copies of a document count once: documents are told apart by the smallest of their other lines. ``first_row``
-    is the one document that keeps the line, so no text disappears from the corpus.
+    Copies of a document count once, as they share their ``content``. ``first_row`` is the one document that keeps
+    the line, so no text disappears from the corpus.
     """
-    other = F.when(F.col("anchors")[0] == F.col("key"), F.get("anchors", F.lit(1))).otherwise(F.col("anchors")[0])
-    documents = lines.groupBy("key", other.alias("other")).agg(F.min("row").alias("row"))
+    documents = lines.groupBy("key", "content").agg(F.min("row").alias("row"))
     counted = documents.groupBy("key").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
     return counted.where(F.col("n") > most_documents).select("key", "first_row")
 
@@ -113,10 +112,10 @@ def judge_documents(
     host is one host; repeated rows are judged one by one; an empty table gives no rows.
     """
     measured = measured_documents(documents, host)
-    lines = measured.select("row", "anchors", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line")).select(
-        "row", "anchors", F.col("line.line_keys").alias("key"), F.col("line.line_words").alias("words")
+    lines = measured.select("row", "content", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line")).select(
+        "row", "content", F.col("line.line_keys").alias("key"), F.col("line.line_words").alias("words")
     )
-    frequent = frequent_lines(lines.select("row", "anchors", "key"), most_documents)
+    frequent = frequent_lines(lines.select("row", "content", "key"), most_documents)
     removed = (
         lines.select("row", "key", "words")
         .join(frequent, "key")
@@ -129,6 +128,6 @@ def judge_documents(
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
     )
     depleted = 100 * left < fewest_left_percent * F.col("n_words")
-    return measured.drop("line_keys", "line_words", "anchors").join(removed, "row", "left").select(
+    return measured.drop("line_keys", "line_words", "content").join(removed, "row", "left").select(
         "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), left.alias("n_words_left")
     )

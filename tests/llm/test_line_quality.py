@@ -48,5 +48,12 @@ def test_other_hosts_and_copies_do_not_count(spark):
     assert all(row.kept for row in judge_documents(copies, most_documents=5).collect())
 
 
+def test_documents_that_share_several_lines_count_each(spark):
+    shared = [prose(1000 + i, 10) for i in range(10)]
+    texts = ["\n".join([*shared, prose(i, 60)]) for i in range(1, 81)]
+    rows = {r.doc_id: r for r in judge_documents(documents(spark, texts), most_documents=50).collect()}
+    assert [rows[i].n_words_left for i in range(80)] == [160] + [60] * 79
+
+
 def test_no_documents(spark):
     assert judge_documents(documents(spark, ["x"]).where("false")).count() == 0
