@@ -20,8 +20,14 @@ def _chosen(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or little but lines that many others have."""
-    return _chosen(documents, line_quality.judge_documents(documents).where("kept"))
+    """Remove lines that many others have, and documents that are too short, too repetitive, or little but such lines.
+
+    ``n_chars`` follows the text.
+    """
+    kept = line_quality.judge_documents(documents).where("kept")
+    shortened = F.col("n_words_left") < F.col("n_words")
+    n_chars = F.when(shortened, F.length("document.text").cast("bigint")).otherwise(F.col("document.n_chars"))
+    return kept.select(F.col("document").withField("n_chars", n_chars).alias("document")).select("document.*")
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusrank.session import fresh_dir, materialize
@@ -16,6 +14,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+IDENTITY = ["identity_a", "identity_b"]
 
 
 def repeated_words(words: list[bytes], size: int = 3) -> int:
@@ -57,34 +56,48 @@ def measure(text: str, host: str) -> tuple:
     return len(words), word_chars, symbols, duplicates, repeated_words(words), list(by_key), list(by_key.values())
 
 
+def without_lines(text: str, host: str, keys: set[int]) -> str:
+    """The text without the lines whose keys are among ``keys``."""
+    lines = ((line, line.encode().split()) for line in text.split("\n"))
+    return "\n".join(line for line, words in lines if not words or line_key(host, words) not in keys)
+
+
 def measured_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """One row per document with its counts and hashed lines, written to the work folder.
 
-    ``row`` numbers the rows, so repeated or null document ids stay apart. ``content`` is a hash of all line keys of
+    ``row`` numbers the rows, so repeated or null document ids stay apart. ``IDENTITY`` finds the document again, and
+    repeated rows share it. ``content`` is a hash of all line keys of
     a document: it is the same in copies of it and differs between others.
     """
     schema = (
-        "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+        "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, line_keys array<bigint>, line_words array<bigint>"
     )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(doc, *measure(text, at)) for doc, text, at in zip(batch["doc_id"], batch["text"], batch["host"])]
-            out = pd.DataFrame(rows, columns=["doc_id", *COUNTS, "line_keys", "line_words"])
-            yield out.astype({"doc_id": "Int64"})
+    @F.pandas_udf(schema)
+    def measures(texts: pd.Series, hosts: pd.Series) -> pd.DataFrame:
+        rows = [measure(text, at) for text, at in zip(texts, hosts)]
+        return pd.DataFrame(rows, columns=[*COUNTS, "line_keys", "line_words"])
 
-    texts = documents.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-    )
-    measured = texts.mapInPandas(run, schema).select(
-        F.monotonically_increasing_id().alias("row"), "*", F.xxhash64(F.array_sort("line_keys")).alias("content")
+    text = F.coalesce("document.text", F.lit(""))
+    measured = identified(documents).select(*IDENTITY, measures(text, host_name(host)).alias("measured")).select(
+        F.monotonically_increasing_id().alias("row"), *IDENTITY, "measured.*"
     )
+    measured = measured.withColumn("content", F.xxhash64(F.array_sort("line_keys")))
     return materialize(measured, fresh_dir(documents.sparkSession, "line-quality"))
 
 
+def identified(documents: DataFrame) -> DataFrame:
+    """Every row as ``document``, with a 128-bit hash of its values in the columns ``IDENTITY``."""
+    values = [*documents.columns, *[F.col(name).isNull() for name in documents.columns]]
+    hashes = F.xxhash64(*values), F.xxhash64(F.lit(1), *values)
+    return documents.select(*[h.alias(name) for h, name in zip(hashes, IDENTITY)], F.struct(*documents.columns).alias("document"))
+
+
+def host_name(host: str) -> Column:
+    return F.coalesce(F.col(f"document.{host}").cast("string"), F.lit(""))
+
+
 def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
     """Keys of lines that more than ``most_documents`` different documents of one host hold.
 
@@ -104,12 +117,13 @@ def judge_documents(
     most_documents: int = 50,
     fewest_left_percent: int = 50,
 ) -> DataFrame:
-    """Judge every document (``doc_id, text`` and its host).
+    """Judge every document (``doc_id, text`` and its host) and take out the lines that too many of its host share.
 
-    Returns ``doc_id``, the counts, ``base_failed`` (too short or too repetitive), ``kept``, and ``n_words_left``,
-    its words without lines that too many documents of its host share. A document with less than
-    ``fewest_left_percent`` of its words left is depleted and not kept. A null text is empty and fails; a null
-    host is one host; repeated rows are judged one by one; an empty table gives no rows.
+    Returns ``row`` (a number for each input row), ``document`` (the input row, its text without those lines), the
+    counts of the whole text, ``base_failed`` (too short or too repetitive), ``kept``, and ``n_words_left``, the words
+    of the text that is left. A document with less than ``fewest_left_percent`` of its words left is depleted and not
+    kept. A null text is empty and fails; a null host is one host; repeated rows are judged one by one; an empty table
+    gives no rows. ``documents`` is read twice and must hold the same rows both times.
     """
     measured = measured_documents(documents, host)
     lines = measured.select("row", "content", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line")).select(
@@ -121,13 +135,25 @@ def judge_documents(
         .join(frequent, "key")
         .where(F.col("row") != F.col("first_row"))
         .groupBy("row")
-        .agg(F.sum("words").alias("removed"))
+        .agg(F.sum("words").alias("removed"), F.collect_list("key").alias("removed_keys"))
     )
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, hosts: pd.Series, keys: pd.Series) -> pd.Series:
+        rows = zip(texts, hosts, keys)
+        return pd.Series([None if k is None else without_lines(text, at, set(k)) for text, at, k in rows], dtype=object)
+
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     failed = (F.col("n_words") < fewest_words) | (
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
     )
     depleted = 100 * left < fewest_left_percent * F.col("n_words")
-    return measured.drop("line_keys", "line_words", "content").join(removed, "row", "left").select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), left.alias("n_words_left")
+    changed = F.col("removed_keys").isNotNull()
+    text = cleaned(F.when(changed, F.col("document.text")), host_name(host), "removed_keys")
+    judged = measured.drop("line_keys", "line_words", "content").join(removed, "row", "left")
+    # Texts move once, and only here; none is written to the work folder.
+    return judged.join(identified(documents).dropDuplicates(IDENTITY), IDENTITY).select(
+        "row",
+        F.col("document").withField("text", F.coalesce(text, "document.text")).alias("document"),
+        *COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), left.alias("n_words_left"),
     )

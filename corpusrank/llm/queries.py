@@ -50,8 +50,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality counts and verdict of every document."""
-    return line_quality.judge_documents(table(spark, data_dir, "documents"))
+    """The quality counts and verdict of every document, and its text without the lines that many others have."""
+    judged = line_quality.judge_documents(table(spark, data_dir, "documents"))
+    return judged.select("document.doc_id", *judged.columns[2:], "document.text")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from corpus_pipeline import quality_rules
 from corpusrank.llm.line_quality import judge_documents, measure
 from tests.llm.samples import documents, prose
 
@@ -31,11 +32,12 @@ def test_lines_of_many_documents_are_removed_and_depleted_documents_rejected(spa
     menu = prose(0, 60)
     own = [prose(i, 30) for i in range(1, 9)]
     texts = [f"{menu}\n{line}" for line in own] + [f"{menu}\n{prose(99, 200)}", None, "", prose(7, 80)]
-    rows = {r.doc_id: r for r in judge_documents(documents(spark, texts), most_documents=5).collect()}
+    rows = {r.document.doc_id: r for r in judge_documents(documents(spark, texts), most_documents=5).collect()}
     # The first document that has the line keeps it; the others are left with 30 of 90 words.
     assert [rows[i].kept for i in range(8)] == [True] + [False] * 7
     assert rows[1].n_words_left == 30 and not rows[1].base_failed
     assert rows[8].kept and rows[8].n_words_left == 200
+    assert rows[1].document.text == own[1] and rows[0].document.text == texts[0]
     assert rows[9].base_failed and rows[10].base_failed and rows[11].kept
 
 
@@ -51,9 +53,25 @@ def test_other_hosts_and_copies_do_not_count(spark):
 def test_documents_that_share_several_lines_count_each(spark):
     shared = [prose(1000 + i, 10) for i in range(10)]
     texts = ["\n".join([*shared, prose(i, 60)]) for i in range(1, 81)]
-    rows = {r.doc_id: r for r in judge_documents(documents(spark, texts), most_documents=50).collect()}
+    rows = {r.document.doc_id: r for r in judge_documents(documents(spark, texts), most_documents=50).collect()}
     assert [rows[i].n_words_left for i in range(80)] == [160] + [60] * 79
 
 
+def test_shared_lines_stay_out_of_the_kept_documents(spark):
+    menu = "Home  News 1\n \nAbout us"
+    texts = [f"{menu}\n\n{prose(i, 60)}\n" for i in range(1, 61)]
+    kept = {r.doc_id: r for r in quality_rules(spark, documents(spark, texts), "").collect()}
+    assert kept[0].text == texts[0] and len(kept) == 60
+    for i in range(1, 60):
+        assert kept[i].text == f" \n\n{prose(i + 1, 60)}\n"
+        assert kept[i].n_chars == len(kept[i].text) and kept[i].row == "kept as it is"
+
+
+def test_repeated_rows_are_judged_one_by_one(spark):
+    table = documents(spark, [prose(1, 60), None, prose(2, 60)])
+    rows = judge_documents(table.union(table)).collect()
+    assert sorted(r.document.doc_id for r in rows) == [0, 0, 1, 1, 2, 2] and len({r.row for r in rows}) == 6
+
+
 def test_no_documents(spark):
     assert judge_documents(documents(spark, ["x"]).where("false")).count() == 0
