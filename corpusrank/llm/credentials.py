@@ -33,6 +33,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 OWNED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
 
+#: A part of a path, address or compound name: a word, joined capitalised words, a number, or a few signs of any kind.
+READABLE = re.compile(r"[A-Za-z0-9]{0,4}|[0-9]+|[0-9]{0,4}(?:[A-Z]+|[A-Z]?[a-z]+|[a-z]*(?:[A-Z][a-z]{2,})+)[0-9]{0,4}")
+
 #: Stand-ins for whole texts, one sign per byte, in which a long run is found by a plain search.
 HEX_RUNS = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256))
 OWNED_RUNS = bytes(49 if chr(b).isalnum() and b < 128 or chr(b) in "+/_-" else 48 for b in range(256))
@@ -54,9 +57,14 @@ def announced_spans(text: str, data: bytes) -> list[tuple[int, str, int]]:
 
 
 def looks_random(value: str) -> bool:
-    """True for a mix of upper-case letters, lower-case letters and digits without much repetition."""
+    """True for a mix of upper-case letters, lower-case letters and digits without much repetition.
+
+    Paths, addresses and compound names have such a mix too, but all their parts can be read.
+    """
     if not (re.search("[a-z]", value) and re.search("[A-Z]", value) and re.search("[0-9]", value)):
         return False
+    if all(READABLE.fullmatch(part) for part in re.split("[/_+-]", value)):
+        return False
     counts = Counter(value).values()
     return -sum(n / len(value) * math.log2(n / len(value)) for n in counts) >= LEAST_ENTROPY
 
