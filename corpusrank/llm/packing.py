@@ -13,7 +13,6 @@ Pieces are then numbered within their length and take the places the plan gives
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -25,14 +24,15 @@ from pyspark.sql import functions as F
 from corpusrank.llm.tokens import encoder
 from corpusrank.session import fresh_dir, materialize
 
-PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ROWS_PER_BUCKET = 100_000
 
 
 def document_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Encode ``doc_id, text`` and cut each document into pieces of at most ``capacity`` ids.
 
-    A null text is empty, so its document is the end id alone.
+    ``ids`` holds the token ids of a piece, four bytes each, lowest first. A null text is empty, so its document is
+    the end id alone.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -44,8 +44,8 @@ def document_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
             yield out.astype({"doc_id": "Int64"})
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -186,11 +186,11 @@ def numbered_by_length(pieces: DataFrame, buckets: int) -> DataFrame:
     Pieces of one length are dealt over hashed buckets and numbered there, behind the counts of the buckets
     before, so a length that a third of all pieces share is spread over many tasks.
     """
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
+    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(buckets)))
     counts = dealt.groupBy("length", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("bucket")
     starts = counts.select("length", "bucket", (F.sum("n").over(before) - F.col("n")).alias("before"))
-    within = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")
+    within = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids")
     ranked = dealt.withColumn("within", F.row_number().over(within) - 1)
     return ranked.join(starts, ["length", "bucket"]).withColumn("rank", F.col("before") + F.col("within"))
 
@@ -198,8 +198,8 @@ def numbered_by_length(pieces: DataFrame, buckets: int) -> DataFrame:
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Pack documents (``doc_id, text``) into as few sequences of ``capacity`` tokens as the plan finds.
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. Repeated rows
-    are packed once each, a null ``doc_id`` stays null, and an empty table gives an empty result.
+    Returns one row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``. A sequence is the ``ids``
+    of its pieces, joined in the order of ``offset``. Repeated rows are packed once each, a null ``doc_id`` stays null, and an empty table gives an empty result.
     """
     spark = documents.sparkSession
     pieces = materialize(
@@ -209,11 +209,10 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     counts = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.sparkContext.broadcast(SequencePlan(counts, capacity))
 
-    def seat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sequence, offset = plan.value.place(batch["length"].to_numpy(), batch.pop("rank").to_numpy())
-            yield batch.assign(sequence_id=sequence, offset=offset).astype({"doc_id": "Int64"})
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def seat(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), plan.value.place(length.to_numpy(), rank.to_numpy()))))
 
     numbered = numbered_by_length(pieces, 1 + sum(counts.values()) // ROWS_PER_BUCKET)
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return numbered.select(*columns, "rank").mapInPandas(seat, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
+    columns = ["doc_id", "piece", "start", "length", "ids"]
+    return numbered.select(*columns, seat("length", F.col("rank").cast("bigint")).alias("seat")).select(*columns, "seat.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusrank.llm import (
     credentials,
@@ -30,8 +31,9 @@ def tokenizer_path() -> str:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens: the place of each piece of each document."""
-    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path(), capacity=4096, end_id=1)
+    """All documents packed into sequences of 4096 tokens: the place, ids and checksum of each piece."""
+    packed = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path(), capacity=4096, end_id=1)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 import json
 import os
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -67,8 +66,8 @@ def test_packing_keeps_every_token(spark, tokenizer_path):
         sequences[row.sequence_id].append((row.offset, row.length))
     for doc_id, text in enumerate(texts):
         ids = np.array(library_ids(tokenizer_path, text or "") + [1], dtype="<u4")
-        expected = [(n, at, len(ids[at : at + 128]), zlib.crc32(ids[at : at + 128])) for n, at in enumerate(range(0, len(ids), 128))]
-        assert sorted((r.piece, r.start, r.length, r.ids_crc32) for r in pieces[doc_id]) == expected
+        expected = [(n, at, len(ids[at : at + 128]), ids[at : at + 128].tobytes()) for n, at in enumerate(range(0, len(ids), 128))]
+        assert sorted((r.piece, r.start, r.length, bytes(r.ids)) for r in pieces[doc_id]) == expected
     for places in sequences.values():
         at = 0
         for offset, length in sorted(places):
