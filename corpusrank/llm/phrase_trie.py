@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -14,90 +13,109 @@ BURST_AT = 1 << 13
 MOST_ENTRIES = 1 << 20
 
 
-class Container:
-    """Packed rests of phrases with their counts, or, once too many, a container for each next word."""
-
-    __slots__ = ("counts", "below", "level")
-
-    def __init__(self, level: int):
-        self.counts: dict[int, int] | None = {}
-        self.below: dict[int, Container] = {}
-        self.level = level
-
-    def add(self, keys: list[int], counts: list[int]) -> int:
-        """Add to the counts of sorted keys; returns how many keys are new."""
-        if self.counts is None:
-            shift = BITS * (LONGEST - 2 - self.level)
-            at = new = 0
-            for word, run in groupby(keys, key=lambda key: key >> shift):
-                size = sum(1 for _ in run)
-                if word not in self.below:
-                    self.below[word] = Container(self.level + 1)
-                new += self.below[word].add(keys[at : at + size], counts[at : at + size])
-                at += size
-            return new
-        held = self.counts
-        before = len(held)
+class Burst(dict):
+    """Takes the place of a container that grew too large: one container for each next word."""
+
+
+def add_to(container: dict, level: int, keys: list[int], counts: list[int]) -> tuple[dict, int]:
+    """Add to the counts of sorted keys below the word at ``level``: the container from now on, and how many keys are new."""
+    new = 0
+    if isinstance(container, Burst):
+        shift = BITS * (LONGEST - 2 - level)
+        at = 0
+        for word, run in groupby(keys, key=lambda key: key >> shift):
+            end = at + sum(1 for _ in run)
+            container[word], more = add_to(container.get(word, {}), level + 1, keys[at:end], counts[at:end])
+            at, new = end, new + more
+        return container, new
+    before = len(container)
+    if before:
+        known = container.get
         for key, count in zip(keys, counts):
-            held[key] = held.get(key, 0) + count
-        new = len(held) - before
-        if len(held) > BURST_AT and self.level < LONGEST - 2:
-            self.counts = None
-            self.add(*map(list, zip(*sorted(held.items()))))
-        return new
-
-    def __iter__(self) -> Iterator[tuple[int, int]]:
-        """All keys and counts below, in order of the keys."""
-        if self.counts is None:
-            for word in sorted(self.below):
-                yield from self.below[word]
-        else:
-            yield from sorted(self.counts.items())
+            container[key] = known(key, 0) + count
+    else:
+        container.update(zip(keys, counts))
+    new = len(container) - before
+    if len(container) > BURST_AT and level < LONGEST - 2:
+        keys = sorted(container)
+        return add_to(Burst(), level, keys, [container[key] for key in keys])[0], new
+    return container, new
+
+
+def collect(container: dict, keys: list[int], counts: list[int]) -> None:
+    """Append all keys and counts of a container, in order of the keys."""
+    ordered = sorted(container)
+    if isinstance(container, Burst):
+        for word in ordered:
+            collect(container[word], keys, counts)
+    else:
+        keys += ordered
+        counts += map(container.__getitem__, ordered)
+
+
+def distinct(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different phrases in order: first word, packed rest, and count."""
+    width, free = phrases.shape[1], BITS * (LONGEST - phrases.shape[1])
+    rest = np.zeros(len(phrases), dtype=np.int64)
+    for column in range(1, width):
+        rest = (rest << BITS) | phrases[:, column]
+    if width < LONGEST:  # the whole phrase fits in one number
+        packed = np.sort((phrases[:, 0] << (BITS * (width - 1))) | rest)
+        starts = np.flatnonzero(np.append(True, packed[1:] != packed[:-1]))
+        counts, packed = np.diff(np.append(starts, len(packed))), packed[starts]
+        return packed >> (BITS * (width - 1)), (packed & ((1 << (BITS * (width - 1))) - 1)) << free, counts
+    order = np.lexsort((rest, phrases[:, 0]))
+    first, rest = phrases[order, 0], rest[order]
+    starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
+    return first[starts], rest[starts], np.diff(np.append(starts, len(first)))
 
 
 class PhraseTrie:
     """Counts phrases of up to four words, given as word numbers from 1, in bounded memory."""
 
     def __init__(self):
-        self.subtrees: dict[int, Container] = {}
+        #: How often each word is a phrase of its own.
+        self.singles = np.zeros(1, dtype=np.int64)
+        self.subtrees: dict[int, dict] = {}
         self.sizes: dict[int, int] = {}
         self.entries = 0
 
     def add(self, phrases: np.ndarray) -> None:
-        """Count phrases, one a row, filled up with zeros."""
+        """Count phrases of one length, one a row."""
         if not len(phrases):
             return
-        first = phrases[:, 0]
-        rest = np.zeros(len(phrases), dtype=np.int64)
-        for column in range(1, LONGEST):
-            rest = (rest << BITS) | (phrases[:, column] if column < phrases.shape[1] else 0)
-        order = np.lexsort((rest, first))
-        first, rest = first[order], rest[order]
-        starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
-        counts, keys, words = np.diff(np.append(starts, len(first))).tolist(), rest[starts].tolist(), first[starts]
-        cuts = np.flatnonzero(np.append(True, words[1:] != words[:-1])).tolist()
-        for at, end in zip(cuts, [*cuts[1:], len(keys)]):
-            word = int(words[at])
-            if word not in self.subtrees:
-                self.subtrees[word], self.sizes[word] = Container(0), 0
-            new = self.subtrees[word].add(keys[at:end], counts[at:end])
-            self.sizes[word] += new
+        if phrases.shape[1] == 1:
+            more = np.bincount(phrases[:, 0], minlength=len(self.singles))
+            more[: len(self.singles)] += self.singles
+            self.singles = more
+            return
+        words, keys, counts = distinct(phrases)
+        cuts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        firsts, cuts, keys, counts = words[cuts].tolist(), cuts.tolist(), keys.tolist(), counts.tolist()
+        for word, at, end in zip(firsts, cuts, [*cuts[1:], len(keys)]):
+            self.subtrees[word], new = add_to(self.subtrees.get(word, {}), 0, keys[at:end], counts[at:end])
+            self.sizes[word] = self.sizes.get(word, 0) + new
             self.entries += new
 
     def spilled(self, down_to: int) -> tuple[np.ndarray, np.ndarray]:
-        """Take out whole subtrees, the largest first, until ``down_to`` entries are left: phrases and counts."""
-        firsts, rests, counts = [], [], []
+        """Take out whole subtrees, the largest first, until ``down_to`` entries are left.
+
+        Returns phrases, filled up with zeros, and their counts; those with the same first word are together and in
+        order. Down to nothing, the counts of single words leave as well.
+        """
+        firsts, sizes, rests, counts = [], [], [], []
         for word in sorted(self.sizes, key=self.sizes.get, reverse=True):
             if self.entries <= down_to:
                 break
-            subtree = self.subtrees.pop(word)
-            size = self.sizes.pop(word)
-            self.entries -= size
-            firsts += [word] * size
-            for key, count in subtree:
-                rests.append(key)
-                counts.append(count)
-        rest = np.array(rests, dtype=np.int64)
-        columns = [np.array(firsts, dtype=np.int64)]
-        columns += [(rest >> (BITS * place)) & ((1 << BITS) - 1) for place in range(LONGEST - 2, -1, -1)]
-        return np.column_stack(columns), np.array(counts, dtype=np.int64)
+            firsts.append(word)
+            sizes.append(self.sizes.pop(word))
+            self.entries -= sizes[-1]
+            collect(self.subtrees.pop(word), rests, counts)
+        first, rest = np.repeat(np.array(firsts, dtype=np.int64), sizes), np.array(rests, dtype=np.int64)
+        counts = np.array(counts, dtype=np.int64)
+        if not down_to:
+            single = np.flatnonzero(self.singles)
+            first, rest = np.append(first, single), np.append(rest, np.zeros_like(single))
+            counts, self.singles = np.append(counts, self.singles[single]), self.singles[:1] * 0
+        columns = [(rest >> (BITS * place)) & ((1 << BITS) - 1) for place in range(LONGEST - 2, -1, -1)]
+        return np.column_stack([first, *columns]), counts

@@ -10,6 +10,7 @@ counted, but never keeps a frequent one out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,13 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 COUNT_SCHEMA = "lang string, prefix string, last string, n bigint"
 
 
+@cache
+def _seed(lang: str) -> int:
+    return xxhash.xxh64_intdigest(lang)
+
+
 def word_hash(lang: str, word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang))
+    return xxhash.xxh64_intdigest(word, _seed(lang))
 
 
 def pair_marks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -148,8 +154,9 @@ def phrase_counts(texts: DataFrame, sizes: list[int], words: bytes | None = None
                 numbers.clear()
         yield _sorted_run(numbers, *trie.spilled(0))
         if sizes == [1]:
-            langs, counts = list(totals), list(totals.values())
-            yield _batch(langs, [""] * len(langs), [""] * len(langs), counts)
+            empty = pa.array([""] * len(totals), pa.string())
+            columns = [pa.array(list(totals), pa.string()), empty, empty, pa.array(list(totals.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "last", "n"])
 
     runs = texts.mapInArrow(run, COUNT_SCHEMA).repartition("lang", "prefix")
     return runs.groupBy("lang", "prefix", "last").agg(F.sum("n").alias("n")).select(
@@ -158,21 +165,14 @@ def phrase_counts(texts: DataFrame, sizes: list[int], words: bytes | None = None
 
 
 def _sorted_run(numbers: WordNumbers, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Phrases in order, split into up to three first words and the fourth, if any."""
+    """A run of phrases as texts, split into up to three first words and the fourth, if any."""
     words = pa.array(numbers.words, pa.binary())
     texts = [pc.if_else(pa.array(column > 0), words.take(pa.array(column)), None) for column in phrases.T]
     options = {"null_handling": "skip"}
     prefix = pc.binary_join_element_wise(*texts[: LONGEST - 1], b" ", **options).cast(pa.string())
     last = pc.fill_null(texts[-1], b"").cast(pa.string())
     langs = pa.array(numbers.langs, pa.string()).take(pa.array(phrases[:, 0]))
-    table = pa.table([langs, prefix, last, pa.array(counts)], ["lang", "prefix", "last", "n"])
-    table = table.sort_by([("lang", "ascending"), ("prefix", "ascending"), ("last", "ascending")]).combine_chunks()
-    return table.to_batches()[0] if len(table) else _batch([], [], [], [])
-
-
-def _batch(langs: list[str], prefixes: list[str], lasts: list[str], counts: list[int]) -> pa.RecordBatch:
-    columns = [pa.array(values, pa.string()) for values in (langs, prefixes, lasts)]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], ["lang", "prefix", "last", "n"])
+    return pa.RecordBatch.from_arrays([langs, prefix, last, pa.array(counts)], ["lang", "prefix", "last", "n"])
 
 
 def bitmap(phrases: DataFrame) -> bytes:

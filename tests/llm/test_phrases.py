@@ -71,9 +71,14 @@ def test_counts_survive_bursts_spills_and_a_full_dictionary(spark, monkeypatch):
     numbers, got = phrases.WordNumbers(None), Counter()
 
     def spill(down_to):
-        run = phrases._sorted_run(numbers, *trie.spilled(down_to)).to_pylist()
-        assert run == sorted(run, key=lambda r: (r["lang"], r["prefix"], r["last"]))
-        for row in run:
+        found, counts = trie.spilled(down_to)
+        firsts = [int(found[0, 0])] if len(found) else []
+        firsts += [int(b[0]) for a, b in zip(found, found[1:]) if a[0] != b[0]]
+        assert len(firsts) == len(set(firsts))
+        for first in firsts:
+            subtree = found[found[:, 0] == first].tolist()
+            assert subtree == sorted(subtree)
+        for row in phrases._sorted_run(numbers, found, counts).to_pylist():
             got[row["lang"], f"{row['prefix']} {row['last']}".strip()] += row["n"]
 
     import numpy as np
