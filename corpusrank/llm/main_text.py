@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: What starts at a "<": a comment, a declaration, or the name of a tag.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+#: The rest of a tag up to its end; a ">" in quotes belongs to the value.
+REST_OF_TAG = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+#: A slash at the end of a tag, unless it ends a value without quotes.
+CLOSES_ITSELF = re.compile(r"(?<![^\s\"'])/\Z|^[^=]*/\Z")
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: HTML's white space; a no-break space belongs to the text around it but separates words all the same.
 SPACE = re.compile(r"\s+")
@@ -26,107 +33,134 @@ DROPPED = RAW | set(
     "head nav footer aside form button select input dialog menu svg math canvas object audio video map option".split()
 )
 DROPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
-#: Words of class names and ids that mark what stands around an article.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[-_\s])(ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumb|breadcrumbs|comment|comments|"
-    r"commentlist|consent|cookie|cookies|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|"
-    r"notice|notices|notification|paywall|popup|promo|promotion|related|replies|respond|share|sharing|sidebar|signup|"
-    r"social|sponsor|sponsored|subscribe|toolbar|widget)s?(?:$|[-_\s])", re.I
+#: Words that name what stands around an article, in class names and ids.
+AROUND = set(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice notices notification paywall popup promo promotion "
+    "related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+COMMENTS = set("comment comments commentlist disqus replies respond".split())
+#: Words that say nothing about what a named element holds.
+NEUTRAL = set("area bar block bottom box container inner left links list main outer page right section site top wrap wrapper".split())
+NAME_PARTS = re.compile(r"[-_]+")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-#: Elements that an opening tag closes, up to the nearest of the elements named after them.
-CLOSES = {
-    "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-}
+#: An opening tag ends an open element of its own group, unless one of the group's limits stands between.
+GROUPS = [
+    ({"p"}, {"table", "td", "th", "button", "object"}), ({"li"}, {"ul", "ol"}), ({"dt", "dd"}, {"dl"}),
+    ({"tr"}, {"table"}), ({"td", "th"}, {"tr", "table"}),
+]
+GROUPED = set().union(*(tags | limits for tags, limits in GROUPS))
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd"}
 
 
-class Element:
-    """A node of a page: its texts and elements in order, and its score as a container."""
+#: A paragraph passes points to so many ancestors.
+LEVELS = 5
+#: A container with this share of the best one's points is part of the article.
+STRONG = 0.25
 
-    __slots__ = ("tag", "parent", "children", "score", "dropped")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.children: list[Element | str] = []
-        self.score = 0.0
+class Element:
+    """A node of a page: its texts and elements in order, its points, and the range of its blocks."""
 
+    __slots__ = ("tag", "parent", "children", "points", "around", "open", "in_article", "first", "last")
 
-def _is_dropped(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in DROPPED:
-        return True
-    if tag == "header":
-        return not _within(parent, {"article", "main"})
+    def __init__(self, tag: str, parent: Element | None, around: str = ""):
+        self.tag, self.parent, self.around = tag, parent, around
+        self.children: list[Element | str] = []
+        self.points = 0.0
+        self.first = self.last = 0
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        #: The open element of each group that this one stands in.
+        self.open: tuple[Element | None, ...] = parent.open if parent else (None,) * len(GROUPS)
+        if tag in GROUPED:
+            self.open = tuple(
+                self if tag in tags else None if tag in limits else held for held, (tags, limits) in zip(self.open, GROUPS)
+            )
+
+
+def _stands_around(tag: str, attributes: str, parent: Element) -> str:
+    """Why an element is no part of an article: ``never``, ``comments``, ``name``, or nothing."""
+    if tag in DROPPED or (tag == "header" and not parent.in_article):
+        return "never"
     if not attributes.strip() or tag in ("html", "body", "article", "main"):
-        return False
+        return ""
     values = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)}
     style = values.get("style", "").replace(" ", "").lower()
-    return (
-        "hidden" in values
-        or "display:none" in style
-        or values.get("role", "").lower() in DROPPED_ROLES
-        or any(DROPPED_NAMES.search(values.get(name, "")) for name in ("class", "id"))
-    )
-
-
-def _within(node: Element | None, tags: set[str]) -> bool:
-    while node is not None:
-        if node.tag in tags:
-            return True
-        node = node.parent
-    return False
+    if "hidden" in values or "display:none" in style or values.get("role", "").lower() in DROPPED_ROLES:
+        return "never"
+    # A name like "has-sidebar" or "social-science" says something else, so all words of a name must fit.
+    names = [set(NAME_PARTS.split(n)) for n in (values.get("class", "") + " " + values.get("id", "")).lower().split()]
+    names = [name - NEUTRAL - {""} for name in names]
+    if any(name and name <= COMMENTS | AROUND and name & COMMENTS for name in names):
+        return "comments"
+    return "name" if any(name and name <= AROUND for name in names) else ""
 
 
 def parse(page: str) -> Element:
     """The tree of a page. Unclosed and misplaced tags are closed where a browser would close them."""
     root = node = Element("html", None)
-    at = 0
-    while match := TAG.search(page, at):
+    still_open: Counter[str] = Counter()
+    at, quotes = 0, True
+
+    def leave(inner: Element, outer: Element) -> Element:
+        """Close what is open from ``inner`` up to ``outer``, itself included."""
+        while inner is not outer:
+            still_open[inner.tag] -= 1
+            inner = inner.parent
+        still_open[outer.tag] -= 1
+        return outer.parent
+
+    while match := MARKUP.search(page, at):
         if match.start() > at:
             node.children.append(page[at : match.start()])
         at = match.end()
-        closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
+        closing, tag = match[1], (match[2] or "").lower()
         if not tag:
             continue
+        rest = REST_OF_TAG.match(page, at) if quotes else None
+        if rest:
+            attributes, at = rest[1], rest.end()
+        else:  # a quote stays open, so from here on quotes are signs like any other
+            quotes, end = False, page.find(">", at)
+            if end < 0:
+                at = match.start()
+                break
+            attributes, at = page[at:end], end + 1
         if closing:
-            open_node = node
-            while open_node.parent is not None and open_node.tag != tag:
-                open_node = open_node.parent
-            if open_node.parent is not None:
-                node = open_node.parent
+            if still_open[tag]:
+                outer = node
+                while outer.tag != tag:
+                    outer = outer.parent
+                node = leave(node, outer)
             continue
-        if tag not in INLINE:
-            node = _closed(node, {"p"}, {"table", "td", "th", "button", "object"})
-        if tag in CLOSES:
-            node = _closed(node, *CLOSES[tag])
-        child = Element(tag, node, _is_dropped(tag, attributes, node))
+        if tag not in INLINE and node.open[0]:
+            node = leave(node, node.open[0])
+        for place, (tags, _) in enumerate(GROUPS[1:], 1):
+            # A new row also ends the cell of the last one.
+            if node.open[place] and tag in tags:
+                node = leave(node, node.open[place])
+        child = Element(tag, node, _stands_around(tag, attributes, node))
         node.children.append(child)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif tag not in VOID and not attributes.endswith("/"):
+        elif tag not in VOID and not CLOSES_ITSELF.search(attributes):
             node = child
+            still_open[tag] += 1
     node.children.append(page[at:])
     return root
 
 
-def _closed(node: Element, tags: set[str], limits: set[str]) -> Element:
-    """Where to go on when the outermost open element of ``tags`` below ``limits`` is closed."""
-    outer, walk = node, node
-    while walk.parent is not None and walk.tag not in limits:
-        if walk.tag in tags:
-            outer = walk.parent
-        walk = walk.parent
-    return outer
-
+def blocks(root: Element) -> tuple[list[tuple[str, int, Element]], list[Element]]:
+    """The texts between block boundaries in page order, and the elements named as standing around an article.
 
-def blocks(node: Element) -> list[tuple[str, int, Element]]:
-    """The texts between block boundaries in page order: text, characters inside links, and container."""
+    A text comes with its characters inside links and its container.
+    """
     found: list[tuple[str, int, Element]] = []
+    named: list[Element] = []
     parts: list[str] = []
     linked = 0
-    holder = node
+    holder = root
 
     def flush() -> None:
         nonlocal linked
@@ -136,82 +170,116 @@ def blocks(node: Element) -> list[tuple[str, int, Element]]:
         parts.clear()
         linked = 0
 
-    stack: list[tuple[Element, Iterator, bool]] = [(node, iter(node.children), False)]
+    stack: list[tuple[Element, Iterator, bool]] = [(root, iter(root.children), False)]
     while stack:
         current, rest, link = stack[-1]
         child = next(rest, None)
         if child is None:
             stack.pop()
-            if current.tag not in INLINE:
+            if current.tag not in INLINE or current.around:
                 flush()
                 holder = current.parent or current
+            current.last = len(found)
         elif isinstance(child, str):
             parts.append(child)
             linked += len(child.strip()) if link else 0
-        elif child.dropped:
+        elif child.around == "never":
             if child.tag not in INLINE:
                 flush()
         elif child.tag == "br":
             parts.append(" ")
         else:
-            if child.tag not in INLINE:
+            if child.tag not in INLINE or child.around:
                 flush()
                 holder = child
+            if child.around:
+                named.append(child)
+            child.first = len(found)
             stack.append((child, iter(child.children), link or child.tag == "a"))
-    return found
+    return found, named
 
 
 def link_density(text: str, linked: int) -> float:
     return min(1.0, linked / max(1, len(text)))
 
 
-def score_containers(found: list[tuple[str, int, Element]]) -> Element | None:
-    """Pass each paragraph's points to its ancestors and return the element with the most.
+def points_of(text: str, linked: int) -> float:
+    """One point for a paragraph, one per comma and up to three for its length, less its share of link text."""
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_density(text, linked))
+
 
-    A paragraph has one point, one per comma and up to three for its length, less its share of link text. Its
-    container gets all of them, the next ancestor half, and those above ever less.
+def without_surroundings(points: list[float], named: list[Element]) -> list[bool]:
+    """Which blocks are left when elements go that are named as something around an article.
+
+    An element with several blocks and most points of the page is the article, whatever its name. Comments always go.
+    """
+    left = [True] * len(points)
+    for element in named:
+        if element.around == "comments" and left[element.first : element.first + 1] == [True]:
+            left[element.first : element.last] = [False] * (element.last - element.first)
+    sums = [0.0, *accumulate(p * kept for p, kept in zip(points, left))]
+    for element in named:
+        first, last = element.first, element.last
+        is_article = last - first > 2 and sums[last] - sums[first] > sums[-1] / 2
+        if not is_article and left[first : first + 1] == [True]:
+            left[first:last] = [False] * (last - first)
+    return left
+
+
+def containers(found: list[tuple[str, int, Element]], points: list[float], left: list[bool]) -> dict[Element, float]:
+    """Every container of a paragraph with the points of its own paragraphs; ancestors get a share as ``points``.
+
+    A paragraph's container gets all its points, the next ancestor half, and those above ever less.
     """
-    best = None
-    for text, linked, holder in found:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_density(text, linked))
+    own: dict[Element, float] = {}
+    for (_, _, holder), given, kept in zip(found, points, left):
+        if not kept:
+            continue
         node = holder.parent if holder.tag in PARAGRAPHS | HEADINGS and holder.parent is not None else holder
-        level = 0
-        while node is not None:
-            node.score += points / (1 if level == 0 else 2 * level)
-            if best is None or node.score > best.score:
-                best = node
-            node, level = node.parent, level + 1
-    return best
+        own[node] = own.get(node, 0) + given
+        for level in range(LEVELS):
+            node.points += given / (2 * level or 1)
+            node = node.parent
+            if node is None:
+                break
+    return own
 
 
 def main_text(page: str) -> str:
     """The article of a page, one line per block, or an empty text if the page has none.
 
-    The best container is widened to the article or main element around it. Siblings of the container are kept if
-    they score a fifth of it, or hold text that is not mostly links.
+    The container with the most points is widened until it holds every other container with a quarter of them, or to
+    the article or main element around it. What stands beside it is kept unless most of it is links.
     """
-    found = blocks(parse(page))
-    best = score_containers(found)
-    if best is None:
+    found, named = blocks(parse(page))
+    points = [points_of(text, linked) for text, linked, _ in found]
+    left = without_surroundings(points, named)
+    own = containers(found, points, left)
+    if not own:
         return ""
-    node, top = best, None
-    while node is not None:
-        if node.tag in ("article", "main"):
-            top = node
-        node = node.parent
-    if top is not None:
-        kept = {id(top)}
+    best = max({*own, *(node.parent for node in own if node.parent)}, key=lambda node: node.points)
+    enough = STRONG * max(own.values())
+    strong = [node for node, given in own.items() if given >= enough]
+    first, last = min(node.first for node in strong), max(node.last for node in strong)
+    top = article = best
+    while top.parent is not None and (top.first > first or top.last < last):
+        top = top.parent
+    while article is not None and not (article.tag in ("article", "main") and not (article.parent and article.parent.in_article)):
+        article = article.parent
+    if article is not None:
+        beside = [c for c in article.parent.children if isinstance(c, Element) and c.tag == article.tag]
+        whole, ranges = [article], [(c.first, c.last) for c in beside]
     else:
-        siblings = [c for c in (best.parent or best).children if isinstance(c, Element)]
-        kept = {id(best)} | {id(c) for c in siblings if c.score >= best.score / 5 or c.tag in PARAGRAPHS | HEADINGS}
-    lines = []
-    for text, linked, holder in found:
-        node = holder
-        while node is not None and id(node) not in kept:
-            node = node.parent
-        if node is not None and (node is top or node is best or link_density(text, linked) < 0.5):
-            lines.append(text)
-    return "\n".join(lines)
+        region = top.parent or top
+        whole, ranges = [best, *strong], [(region.first, region.last)]
+    safe = [False] * len(found)
+    for node in whole:
+        if not safe[node.first : node.first + 1] == [True]:
+            safe[node.first : node.last] = [True] * (node.last - node.first)
+    return "\n".join(
+        found[i][0] for begin, end in ranges for i in range(begin, end)
+        if left[i] and (safe[i] or link_density(*found[i][:2]) < 0.5)
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
