@@ -83,7 +83,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
-    return repeats.remove_repeats(table(spark, data_dir, "documents"), length=400).drop("kept")
+    return repeats.remove_repeats(table(spark, data_dir, "documents"), length=400)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

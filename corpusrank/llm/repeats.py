@@ -144,6 +144,8 @@ def repeated_in_contexts(contexts: DataFrame, length: int) -> DataFrame:
         row_of = np.repeat(np.arange(len(rows)), windows)
         starts = np.arange(len(row_of)) - np.repeat(np.cumsum(windows) - windows, windows) + begin[row_of]
         found = repeated_starts(b"".join(rows["piece"]), starts, length)
+        if not len(found):
+            return pd.DataFrame({name: [] for name in ("doc_id", "text_hash", "start", "stop")}, dtype="int64")
         row_of = np.searchsorted(begin, found, side="right") - 1
         new = np.append(True, (np.diff(found) > 1) | (np.diff(row_of) > 0))[: len(found)]
         firsts = np.flatnonzero(new)
@@ -209,11 +211,11 @@ def join_counted(rows: DataFrame, keys: DataFrame, on: list[str], count: str) ->
     return rows.join(hot, on).unionByName(others)
 
 
-def repeated_spans(texts: DataFrame, length: int, width: int, folder: str) -> tuple[DataFrame, DataFrame]:
+def repeated_spans(texts: DataFrame, length: int, width: int, folder: str) -> DataFrame:
     """Find what repeated windows cover in texts (``doc_id, text_hash, origin, text``), by anchors of ``width`` bytes.
 
-    ``origin`` is the place of a text in its document. Returns the spans as ``doc_id, text_hash, start, stop``, which may
-    overlap, and those of the texts that share an anchor.
+    ``origin`` is the place of a text in its document. Returns the spans as ``doc_id, text_hash, start, stop``; they may
+    overlap.
     """
     identity = ["doc_id", "text_hash", "origin"]
     hashed = materialize(hashed_contexts(texts, length, width), f"{folder}/hashed")
@@ -254,17 +256,17 @@ def repeated_spans(texts: DataFrame, length: int, width: int, folder: str) -> tu
     if not several.where(~few).isEmpty():
         split = pieces.where(~few).select("doc_id", "text_hash", F.col("start").alias("origin"), F.col("piece").alias("text"))
         longer = length - (length - width) // 8
-        spans = spans.unionByName(repeated_spans(split, length, longer, f"{folder}/{longer}")[0])
-    return spans, concerned.drop("asked")
+        spans = spans.unionByName(repeated_spans(split, length, longer, f"{folder}/{longer}"))
+    return spans
 
 
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
 
     Texts are taken as UTF-8; matches stay within a document, may overlap and are judged on the input. Returns one
-    row per document: ``doc_id, n_bytes, n_removed, n_spans`` (separate removed stretches), ``kept_sha256`` of what is
-    left, and ``kept``, the remaining bytes, null where nothing was removed. A null text is empty. Repeated rows
-    repeat each other. An empty table gives no rows.
+    row per document: ``doc_id, n_bytes, n_removed, n_spans`` (separate removed stretches), ``kept_sha256`` of the bytes
+    that are left, and ``text``, these bytes as text, without characters that were cut in the middle. A null text is empty.
+    Repeated rows repeat each other. An empty table gives no rows.
     """
     if length < 16:
         raise ValueError("passages have at least 16 bytes")
@@ -274,29 +276,30 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     long_enough = texts.where(F.octet_length("text") >= length).select(
         "doc_id", "text_hash", F.lit(0).cast("bigint").alias("origin"), F.col("text").cast("binary").alias("text")
     )
-    spans, concerned = repeated_spans(long_enough, length, length // 2, folder)
-    spans = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            left = [
-                without_spans(text, [(s["start"], s["stop"]) for s in spans])
-                for text, spans in zip(batch.pop("text"), batch.pop("spans"))
-            ]
-            yield batch.astype({"doc_id": "Int64"}).assign(
-                n_left=[len(text) for text, _ in left], n_spans=[n for _, n in left],
-                sha256=[hashlib.sha256(text).hexdigest() for text, _ in left], kept=[text for text, _ in left],
-            )
-
-    cut_texts = concerned.join(spans, same_text(concerned, spans)).select(
-        concerned["doc_id"], concerned["text_hash"], "text", "spans"
-    ).mapInPandas(cut, "doc_id bigint, text_hash bigint, n_left bigint, n_spans bigint, sha256 string, kept binary")
-    cut_texts = materialize(cut_texts.dropDuplicates(["doc_id", "text_hash"]), f"{folder}/cut")
-
-    sized = texts.select(
-        "doc_id", "text_hash", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("all_sha256")
+    spans = repeated_spans(long_enough, length, length // 2, folder)
+    spans = materialize(
+        spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), f"{folder}/spans"
     )
-    return sized.join(cut_texts, same_text(sized, cut_texts), "left").select(
-        sized["doc_id"], "n_bytes", (F.col("n_bytes") - F.coalesce("n_left", "n_bytes")).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("sha256", "all_sha256").alias("kept_sha256"), "kept",
+
+    @F.pandas_udf("n_bytes bigint, n_spans bigint, sha256 string, text string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, removed in zip(texts, spans):
+            if text is None:
+                rows.append((pd.NA, pd.NA, None, None))
+                continue
+            left, stretches = without_spans(text.encode(), [(s["start"], s["stop"]) for s in removed])
+            rows.append((len(left), stretches, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
+        columns = ["n_bytes", "n_spans", "sha256", "text"]
+        return pd.DataFrame(rows, columns=columns).astype({"n_bytes": "Int64", "n_spans": "Int64"})
+
+    # Only texts that lose something go through Python.
+    changed = F.when(F.col("spans").isNotNull(), F.col("text"))
+    n_bytes = F.octet_length("text").cast("bigint")
+    return texts.join(spans, same_text(texts, spans), "left").select(
+        texts["doc_id"], "text", cut(changed, "spans").alias("left")
+    ).select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.coalesce("left.n_bytes", n_bytes)).alias("n_removed"),
+        F.coalesce("left.n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("left.sha256", F.sha2("text", 256)).alias("kept_sha256"), F.coalesce("left.text", "text").alias("text"),
     )

@@ -65,8 +65,28 @@ def test_removal_matches_brute_force(spark, monkeypatch, compared_in_task):
         texts.append(" ".join(rng.sample(parts, len(parts))))
     near = texts[20]
     texts += [near, near[:100] + "#" + near[101:], near[5:], passages[0][:64], passages[0] + passages[0]]
-    rows = remove_repeats(documents(spark, texts), length=64).drop("kept").collect()
-    assert sorted(map(tuple, rows)) == plain(texts, 64)
+    rows = remove_repeats(documents(spark, texts), length=64).collect()
+    assert sorted(tuple(row)[:-1] for row in rows) == plain(texts, 64)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        assert row.text == text or row.n_removed
+        if text.isascii():
+            assert hashlib.sha256(row.text.encode()).hexdigest() == row.kept_sha256
+
+
+def test_shared_text_shorter_than_a_passage_stays(spark):
+    shared = prose(9, 200)[:300]
+    texts = [prose(i, 150)[:500] + shared + prose(10 + i, 150)[:500] for i in range(2)]
+    rows = remove_repeats(documents(spark, texts), length=400).collect()
+    assert sorted((row.doc_id, row.n_removed, row.text) for row in rows) == [(0, 0, texts[0]), (1, 0, texts[1])]
+
+
+def test_a_passage_that_many_different_texts_share(spark, monkeypatch):
+    """Over the number of contexts of one anchor that a task compares by default."""
+    passage = prose(1, 40)[:90]
+    texts = [f"{i:05d} {passage} {i * 7919 % 100003:06d}" for i in range(repeats.COMPARED_IN_TASK + 500)]
+    rows = remove_repeats(documents(spark, texts), length=64).collect()
+    assert sorted(tuple(row)[:-1] for row in rows) == plain(texts, 64)
 
 
 def test_no_documents(spark):
