@@ -26,6 +26,7 @@ from corpusrank.session import fresh_dir, materialize
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ROWS_PER_BUCKET = 100_000
+DOCUMENTS_AT_ONCE = 1000
 
 
 def document_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -39,14 +40,16 @@ def document_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer_path).encode
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"].tolist())):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield out.astype({"doc_id": "Int64"})
+            for first in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                some = batch.iloc[first : first + DOCUMENTS_AT_ONCE]
+                rows = []
+                for doc_id, ids in zip(some["doc_id"], encode(some["text"].tolist())):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                yield out.astype({"doc_id": "Int64"})
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(cut, PIECE_SCHEMA)
@@ -181,16 +184,16 @@ class SequencePlan:
 
 
 def numbered_by_length(pieces: DataFrame, buckets: int) -> DataFrame:
-    """Add ``rank``, the number (from 0) of each piece within its length.
+    """Add ``rank``, the number (from 0) of each piece (``row, length``) within its length.
 
     Pieces of one length are dealt over hashed buckets and numbered there, behind the counts of the buckets
     before, so a length that a third of all pieces share is spread over many tasks.
     """
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(buckets)))
+    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
     counts = dealt.groupBy("length", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("bucket")
     starts = counts.select("length", "bucket", (F.sum("n").over(before) - F.col("n")).alias("before"))
-    within = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids")
+    within = Window.partitionBy("length", "bucket").orderBy("row")
     ranked = dealt.withColumn("within", F.row_number().over(within) - 1)
     return ranked.join(starts, ["length", "bucket"]).withColumn("rank", F.col("before") + F.col("within"))
 
@@ -199,12 +202,12 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     """Pack documents (``doc_id, text``) into as few sequences of ``capacity`` tokens as the plan finds.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``. A sequence is the ``ids``
-    of its pieces, joined in the order of ``offset``. Repeated rows are packed once each, a null ``doc_id`` stays null, and an empty table gives an empty result.
+    of its pieces, joined in the order of ``offset``. Repeated rows are packed once each, a null ``doc_id`` stays null,
+    and an empty table gives an empty result.
     """
     spark = documents.sparkSession
-    pieces = materialize(
-        document_pieces(documents, tokenizer_path, capacity, end_id), fresh_dir(spark, "pieces")
-    )
+    pieces = document_pieces(documents, tokenizer_path, capacity, end_id)
+    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), fresh_dir(spark, "pieces"))
     # At most one row per length up to the capacity reaches the driver.
     counts = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.sparkContext.broadcast(SequencePlan(counts, capacity))
@@ -213,6 +216,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     def seat(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(dict(zip(("sequence_id", "offset"), plan.value.place(length.to_numpy(), rank.to_numpy()))))
 
-    numbered = numbered_by_length(pieces, 1 + sum(counts.values()) // ROWS_PER_BUCKET)
-    columns = ["doc_id", "piece", "start", "length", "ids"]
-    return numbered.select(*columns, seat("length", F.col("rank").cast("bigint")).alias("seat")).select(*columns, "seat.*")
+    # Places are found for row numbers and lengths alone; the token ids move once, when they join their places.
+    numbered = numbered_by_length(pieces.select("row", "length"), 1 + sum(counts.values()) // ROWS_PER_BUCKET)
+    seats = numbered.select("row", seat("length", F.col("rank").cast("bigint")).alias("seat"))
+    return pieces.join(seats, "row").select("doc_id", "piece", "start", "length", "ids", "seat.*")

@@ -9,7 +9,7 @@ import unicodedata
 
 import numpy as np
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
 LONGEST_CACHED = 80
 TEXTS_AT_ONCE = 100
 

@@ -57,6 +57,19 @@ def test_plan_fills_gaps_exactly():
     assert plan.sequences == 12
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_plan_needs_hardly_more_sequences_than_the_tokens_do(seed):
+    """Many lengths of ordinary documents: short ones fill every gap, but perhaps one at the end."""
+    rng = np.random.default_rng(seed)
+    lengths = np.minimum(4096, np.ceil(rng.lognormal(5.5, 1.2, 20_000))).astype(int)
+    assert SequencePlan(Counter(lengths.tolist()), 4096).sequences <= -(-int(lengths.sum()) // 4096) + 1
+
+
+def test_plan_needs_no_more_sequences_than_the_tokens_do():
+    counts = Counter({length: 100 for length in range(1, 101)})
+    assert SequencePlan(counts, 100).sequences == 101 * 50
+
+
 def test_packing_keeps_every_token(spark, tokenizer_path):
     texts = [None, "", prose(2, 900), *[prose(i, 3 + i % 40) for i in range(60)], "one two", "one two"]
     rows = pack_documents(documents(spark, texts), tokenizer_path, capacity=128, end_id=1).collect()
