@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusrank import fs
-from corpusrank.operators import graph, link_scores, mentions
+from corpusrank.operators import graph, link_groups, link_scores, mentions
 from corpusrank.plans.tables import LINK_LINES, adjacency, dump_lines, input_path, titles
 from corpusrank.session import fresh_dir, materialize, work_dir
 from corpusrank.sources.delimited import write_delimited
 from corpusrank.sources.dump import valid_articles
+from corpusrank.sources.links import read_adjacency
+from corpusrank.sources.text_files import read_numbered_lines, read_titles
 
 ROUNDS = 25
 STATE_VERSION = 3
@@ -25,17 +27,21 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.edges(adjacency(spark, data_dir))
 
 
-def _state_dir(spark: SparkSession, data_dir: str, variant: str, rounds: int) -> str:
-    digest = fs.fingerprint(spark, [input_path(spark, data_dir, LINK_LINES)])
+def _state_dir(spark: SparkSession, path: str, variant: str, rounds: int) -> str:
+    digest = fs.fingerprint(spark, [path])
     return f"{work_dir(spark)}/corpusrank/pagerank-state/{variant}-{rounds}-v{STATE_VERSION}-{digest}"
 
 
 def ranks(spark: SparkSession, data_dir: str, taxed: bool = False, rounds: int = ROUNDS) -> DataFrame:
     """PageRank of the data folder's link graph, resumable through its state folder."""
-    variant = "taxed" if taxed else "ideal"
+    return _ranks(spark, _edges(spark, data_dir), input_path(spark, data_dir, LINK_LINES), taxed, rounds)
+
+
+def _ranks(spark: SparkSession, edge_rows: DataFrame, path: str, taxed: bool = False, rounds: int = ROUNDS) -> DataFrame:
+    """PageRank of ``edge_rows``, which come from the link list at ``path``."""
     damping = graph.DAMPING if taxed else None
-    state = _state_dir(spark, data_dir, variant, rounds)
-    return graph.pagerank(_edges(spark, data_dir), rounds, damping, state_dir=state, checkpoint_every=5)
+    state = _state_dir(spark, path, "taxed" if taxed else "ideal", rounds)
+    return graph.pagerank(edge_rows, rounds, damping, state_dir=state, checkpoint_every=5)
 
 
 def _written(ranked: DataFrame, name: str, out: str | None) -> DataFrame:
@@ -191,6 +197,12 @@ def hubs_and_authorities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(titles(spark, data_dir), "id", "left").select("id", "title", "hub", "authority")
 
 
+def strongly_connected_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of pages that can all reach one another: the connected core of the link graph and what lies outside."""
+    groups = link_groups.strongly_connected(_edges(spark, data_dir))
+    return groups.join(titles(spark, data_dir), "id", "left").select("id", "title", "group_id", "group_size")
+
+
 def link_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that articles lack: pages they name by title but do not link to."""
     articles = valid_articles(dump_lines(spark, data_dir))
@@ -200,11 +212,24 @@ def link_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL access
 
 
-def publish_views(spark: SparkSession, data_dir: str) -> list[str]:
+def publish_views(
+    spark: SparkSession, data_dir: str | None = None, link_list: str | None = None, title_list: str | None = None
+) -> list[str]:
     """Register the graph as temporary views for SQL: ``linktbl`` (from, to: a page and its merged link list),
-    ``titletbl`` (id, title) and ``ranktbl`` (id, rank, after 25 ideal rounds). Returns the view names."""
-    links = graph.merge_adjacency(adjacency(spark, data_dir)).select(F.col("src").alias("from"), F.col("dsts").alias("to"))
-    views = {"linktbl": links, "titletbl": titles(spark, data_dir), "ranktbl": ranks(spark, data_dir)}
+    ``titletbl`` (id, title) and ``ranktbl`` (id, rank, after 25 ideal rounds). Returns the view names.
+
+    ``link_list`` and ``title_list`` are text files, or folders of them, of any name; what is not given is taken from
+    ``data_dir``.
+    """
+    if data_dir is None and not (link_list and title_list):
+        raise ValueError("give a data folder, or both a link list and a title list")
+    lists = read_adjacency(read_numbered_lines(spark, link_list)) if link_list else adjacency(spark, data_dir)
+    ranked = _ranks(spark, graph.edges(lists), link_list or input_path(spark, data_dir, LINK_LINES))
+    views = {
+        "linktbl": graph.merge_adjacency(lists).select(F.col("src").alias("from"), F.col("dsts").alias("to")),
+        "titletbl": read_titles(spark, title_list) if title_list else titles(spark, data_dir),
+        "ranktbl": ranked,
+    }
     for name, frame in views.items():
         frame.createOrReplaceTempView(name)
     return list(views)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from corpusrank.operators import profiles, relevance, sketches, summary
+from corpusrank.operators import phrase_index, profiles, relevance, sketches, summary
 from corpusrank.plans.tables import dump_lines
 from corpusrank.session import fresh_dir, materialize
 from corpusrank.sources import dump
 from corpusrank.sources.delimited import DASH, EQUALS, TAB, read_delimited, write_delimited
 from corpusrank.sources.exports import read_shards, write_document_shards, write_sorted_shards
+from corpusrank.sources.tables import newest_version
 
 
 def _articles(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
@@ -237,16 +238,19 @@ TFIDF_TEXT_SCHEMA = StructType(
 )
 
 
-def write_tfidf_text(spark: SparkSession, data_dir: str, path: str) -> None:
+def write_tfidf_text(spark: SparkSession, data_dir: str, path: str, overwrite: bool = False) -> None:
     """Write the TF-IDF table as 'doc_id TAB term TAB tfidf' lines."""
     weights = relevance.tfidf(dump_lines(spark, data_dir))
-    write_delimited(weights, path, ["doc_id", "term", "tfidf"], TAB)
+    write_delimited(weights, path, ["doc_id", "term", "tfidf"], TAB, overwrite=overwrite)
 
 
-def tfidf_text_export_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def tfidf_text_export_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Export the TF-IDF table as text and return the lines; with ``overwrite``, an existing export gets a new version."""
     out = out or fresh_dir(spark, "tfidf_text_export")
-    write_tfidf_text(spark, data_dir, out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    write_tfidf_text(spark, data_dir, out, overwrite)
+    return spark.read.text(newest_version(spark, out)).select(F.col("value").alias("line"))
 
 
 def read_tfidf_text(spark: SparkSession, path: str) -> DataFrame:
@@ -258,26 +262,44 @@ def top_terms_per_document_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return relevance.top_terms(relevance.tfidf(dump_lines(spark, data_dir)), k=5)
 
 
+def phrase_search_job(
+    spark: SparkSession, data_dir: str, phrases: tuple[str, ...] = ("a o", "En de", "o, a en", "ka"), k: int = 10
+) -> DataFrame:
+    """Index all articles and find the ten best for each phrase through the stored index."""
+    lines = dump_lines(spark, data_dir)
+    index = fresh_dir(spark, "phrase-index")
+    phrase_index.write_phrase_index(dump.valid_articles(lines), relevance.corpus_size(lines, "ids"), index)
+    return phrase_index.search_phrases(spark, index, list(phrases), k)
+
+
 # ---------------------------------------------------------------- sentences and summaries
 
 
-def _weights(lines: DataFrame, n_mode: str) -> DataFrame:
-    return relevance.tfidf(lines, n_mode=n_mode).select("doc_id", "term", "tfidf")
+def _weighted_articles(spark: SparkSession, data_dir: str, n_mode: str) -> tuple[DataFrame, DataFrame]:
+    """Article rows (``line_id, doc_id, text``) and their term weights, from one pass over the raw dump.
+
+    The parsed lines are written first; postings, corpus size, sentences and texts read the columns they need from there.
+    """
+    parsed = dump.parse_dump_lines(dump_lines(spark, data_dir).where(F.col("line") != ""))
+    text = F.when(F.col("doc_id").isNotNull(), F.col("text"))
+    parsed = materialize(parsed.select("line_id", "doc_id", text.alias("text")), fresh_dir(spark, "parsed-dump"))
+    articles = parsed.where("text IS NOT NULL")
+    postings = materialize(profiles.document_term_counts(articles), fresh_dir(spark, "postings"))
+    size = F.count_distinct("doc_id") if n_mode == "ids" else F.count(F.lit(1))
+    weights = relevance.tfidf_from_postings(postings, parsed.agg(size.alias("n_docs")))
+    return articles, weights.select("doc_id", "term", "tfidf")
 
 
 def sentence_term_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = dump_lines(spark, data_dir)
-    return summary.sentence_term_weights(dump.valid_articles(lines), _weights(lines, "ids"))
+    return summary.sentence_term_weights(*_weighted_articles(spark, data_dir, "ids"))
 
 
 def document_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = dump_lines(spark, data_dir)
-    return summary.document_weights(dump.valid_articles(lines), _weights(lines, "ids"))
+    return summary.document_weights(*_weighted_articles(spark, data_dir, "ids"))
 
 
 def _scores(spark: SparkSession, data_dir: str, scoring: str, n_mode: str) -> DataFrame:
-    lines = dump_lines(spark, data_dir)
-    return summary.sentence_scores(dump.valid_articles(lines), _weights(lines, n_mode), scoring)
+    return summary.sentence_scores(*_weighted_articles(spark, data_dir, n_mode), scoring)
 
 
 def sentence_scores_top5_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,9 +315,7 @@ def top_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summaries(spark: SparkSession, data_dir: str, scoring: str, ties: str, n_mode: str, name: str, out: str | None) -> DataFrame:
-    lines = dump_lines(spark, data_dir)
-    articles = dump.valid_articles(lines)
-    result = summary.summarize(articles, _weights(lines, n_mode), 3, scoring, ties)
+    result = summary.summarize(*_weighted_articles(spark, data_dir, n_mode), 3, scoring, ties)
     out = out or fresh_dir(spark, name)
     table = materialize(result, f"{out}/table")
     write_delimited(table, f"{out}/summaries", ["doc_id", "summary"], TAB, escape=True)
@@ -313,8 +333,7 @@ def article_summaries_top3_distinct_job(spark: SparkSession, data_dir: str, out:
 
 
 def article_summaries_keep_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = dump_lines(spark, data_dir)
-    return summary.summarize(dump.valid_articles(lines), _weights(lines, "rows"), 3, "top5", "keep")
+    return summary.summarize(*_weighted_articles(spark, data_dir, "rows"), 3, "top5", "keep")
 
 
 # ---------------------------------------------------------------- sketches

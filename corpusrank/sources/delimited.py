@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corpusrank.sources.tables import newest_version, next_version
+
 # Separators of the stored layouts: TAB for counts and tables, '-' and '=' for the TF-IDF dumps.
 TAB = "\t"
 DASH = "-"
@@ -48,9 +50,13 @@ def write_delimited(
     sep: str = TAB,
     partition_by: list[str] | None = None,
     escape: bool = False,
+    overwrite: bool = False,
 ) -> None:
     """Write ``df`` as delimited text at ``path``; fails when ``path`` exists.
 
+    With ``overwrite``, the rows become a new version below an existing path instead. Readers here take the newest
+    version, and the older files stay.
+
     ``partition_by`` writes one folder per value of those columns; rows keep the order they have within
     each task, so a range-partitioned, locally sorted frame gives sorted part files. ``escape`` writes
     free text with backslash escapes instead of refusing separators and line breaks.
@@ -61,17 +67,17 @@ def write_delimited(
     writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+    writer.text(next_version(df.sparkSession, path, overwrite))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = TAB) -> DataFrame:
-    """Read delimited text with a fixed schema, splitting only at ``sep``.
+    """Read delimited text, its newest version, with a fixed schema, splitting only at ``sep``.
 
     A line with the wrong number of fields, or a number that does not parse, fails the job.
     """
     n = len(schema.fields)
     parts = F.split(F.col("value"), _literal(sep), -1)
-    lines = spark.read.text(path).select(F.col("value"), parts.alias("_parts"))
+    lines = spark.read.text(newest_version(spark, path)).select(F.col("value"), parts.alias("_parts"))
     checked = lines.select(
         F.when(F.size("_parts") == n, F.col("_parts"))
         .otherwise(F.raise_error(F.concat(F.lit(f"expected {n} fields: "), F.col("value"))).cast("array<string>"))

@@ -4,6 +4,8 @@ A *snapshot table* is a folder of numbered versions, ``v-000001-<tag>`` and up;
 its ``_SUCCESS`` marker exists, and readers take the newest. A merge writes a new version beside the old ones,
 so a failed run leaves the table as it was.
 
+Exports and imports lie at the path that the caller names. Written again, they become versions below it.
+
 A *batch log* is a folder of ``batch-N`` entries written by a streaming job, each holding one or more
 complete attempts of that micro-batch. A retried batch has the same content as its first attempt, so
 readers take exactly one complete attempt per batch: every batch counts once, however often it ran.
@@ -16,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusrank import fs
+from corpusrank.session import materialize
 
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
@@ -29,22 +32,35 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version below ``path``, or ``path`` itself when it has none."""
+    versions = _versions(spark, path)
+    return f"{path}/{versions[-1][1]}" if versions else path
+
+
+def next_version(spark: SparkSession, path: str, overwrite: bool = False) -> str:
+    """Where to write a result: ``path`` itself, or, with ``overwrite``, a new version below it once it exists."""
+    if not fs.exists(spark, path):
+        return path
+    if not overwrite:
+        raise FileExistsError(f"{path} already exists")
+    return _version_path(spark, path)
+
+
+def _version_path(spark: SparkSession, table: str) -> str:
+    versions = _versions(spark, table)
+    return f"{table}/v-{versions[-1][0] + 1 if versions else 1:06d}-{uuid.uuid4().hex[:8]}"
+
+
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a snapshot table, or None when it has none."""
-    versions = _versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/{versions[-1][1]}")
+    path = newest_version(spark, table)
+    return spark.read.parquet(path) if fs.exists(spark, f"{path}/_SUCCESS") else None
 
 
 def write_snapshot(df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as the next version of a snapshot table and return it read back."""
-    spark = df.sparkSession
-    versions = _versions(spark, table)
-    number = versions[-1][0] + 1 if versions else 1
-    path = f"{table}/v-{number:06d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df, _version_path(df.sparkSession, table))
 
 
 def append_batch(df: DataFrame, log: str, batch_id: int) -> None:

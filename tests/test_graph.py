@@ -2,6 +2,7 @@
 
 import math
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql.utils import AnalysisException
@@ -158,6 +159,19 @@ def test_publish_views_answers_sql(spark, data_root):
     assert best.id == top.id
 
 
+def test_views_of_text_files_of_any_name(spark, scratch):
+    from corpusrank.plans.graph_jobs import publish_views
+
+    links, names = Path(scratch) / "who links where.lst", Path(scratch) / "names"
+    links.write_text("1: 2 3\n2: 1\n3: 1 1\n3: 2\n")
+    names.write_text("Fen\nReed\nMoor\n")
+    publish_views(spark, link_list=str(links), title_list=str(names))
+    rows = spark.sql("SELECT t.title, size(l.to) n, r.rank > 0 ranked FROM titletbl t, linktbl l, ranktbl r WHERE t.id = l.from AND t.id = r.id")
+    assert sorted(map(tuple, rows.collect())) == [("Fen", 2, True), ("Moor", 3, True), ("Reed", 1, True)]
+    with pytest.raises(ValueError):
+        publish_views(spark, link_list=str(links))
+
+
 def test_hot_sources_are_split_without_changing_ranks(spark):
     hot = ["1: " + " ".join(str(2 + i % 7) for i in range(40)), "2: 1 3", "3: 1", "4: 1 2 3", "5: 5 1", "6: 9", "7: 1"]
     edge_rows = edges_of(spark, hot)

@@ -76,6 +76,15 @@ def test_delimited_writer_refuses_separator_and_existing_path(spark, scratch):
     assert read_delimited(spark, f"{scratch}/twice", SCHEMA).count() == 1
 
 
+def test_repeated_export_becomes_the_newest_version(spark, scratch):
+    path = f"{scratch}/export"
+    for value in (0.5, 0.25, 0.125):
+        df = spark.createDataFrame([(1, "a", value)], SCHEMA)
+        write_delimited(df, path, ["doc_id", "term", "tfidf"], overwrite=True)
+        assert [row.tfidf for row in read_delimited(spark, path, SCHEMA).collect()] == [value]
+    assert [row.value for row in spark.read.text(path).collect()] == ["1\ta\t0.5"]
+
+
 def test_escaped_free_text_stays_on_one_line(spark, scratch):
     df = spark.createDataFrame([(1, "a\tb\r\\")], "doc_id bigint, summary string")
     write_delimited(df, f"{scratch}/esc", ["doc_id", "summary"], escape=True)
