@@ -13,13 +13,13 @@ brings it to the length of the longest, and every query is scaled to that length
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusrank.llm.sharded import as_matrix, search_shards
 from corpusrank.session import fresh_dir, materialize
 
 ROWS_PER_SHARD = 1 << 14
@@ -99,15 +99,6 @@ def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", apart, apart))
 
 
-def _matrix(vectors: list[np.ndarray], width: int | None = None) -> np.ndarray:
-    """Vectors as rows of one width, filled up with zeros or cut."""
-    width = width or max(map(len, vectors))
-    matrix = np.zeros((len(vectors), width))
-    for row, vector in zip(matrix, vectors):
-        row[: len(vector)] = vector[:width]
-    return matrix
-
-
 def complete_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, vector`` of the rows that have an id and a vector other than zero with finite components."""
     chosen = vectors.select(
@@ -135,35 +126,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
         fresh_dir(vectors.sparkSession, "different-vectors"),
     )
     shards = math.ceil(different.count() / ROWS_PER_SHARD) or 1
-    rows = different.select(
-        F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "ids", "vector"
-    )
-    asked = complete_vectors(queries).distinct().select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"),
-        F.array("vec_id").alias("ids"), "vector",
-    )
+    asked = complete_vectors(queries).distinct().select(F.array("vec_id").alias("ids"), "vector")
+
+    def build(rows: pd.DataFrame) -> tuple[VantageTree, list[np.ndarray]]:
+        return VantageTree(as_matrix(rows["vector"].tolist())), rows["ids"].tolist()
+
+    def search(index: tuple[VantageTree, list[np.ndarray]], asking: pd.DataFrame) -> pd.DataFrame:
+        tree, ids = index
+        wanted = as_matrix(asking["vector"].tolist(), width=tree.vectors.shape[1])
+        query, row, score = tree.search(wanted, k + 1, factor)
+        query_ids = np.array([row[0] for row in asking["ids"]], dtype=np.int64)
+        return _best(query_ids[query], score, [ids[n] for n in row], k + 1)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, held, tree, ids = None, [], None, None
-        for batch in batches:
-            for (at, asks), part in batch.groupby(["shard", "asks"]):
-                if at != shard:
-                    shard, held, tree = at, [], None
-                if not asks:
-                    held.append(part)
-                    continue
-                if held:
-                    tree = VantageTree(_matrix([vector for part in held for vector in part["vector"]]))
-                    ids, held = [row for part in held for row in part["ids"]], []
-                if tree:
-                    wanted = _matrix(part["vector"].tolist(), tree.vectors.shape[1])
-                    query, row, score = tree.search(wanted, k + 1, factor)
-                    query_ids = np.array([row[0] for row in part["ids"]], dtype=np.int64)
-                    yield _best(query_ids[query], score, [ids[n] for n in row], k + 1)
-
-    # In each shard the vectors come first, so the tree stands when its queries stream by.
-    dealt = rows.unionByName(asked).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "asks")
-    found = dealt.mapInPandas(search, "query_id bigint, score double, ids array<bigint>")
+    shard = F.pmod(F.xxhash64("vector"), F.lit(shards))
+    schema = "query_id bigint, score double, ids array<bigint>"
+    found = search_shards(different.select("ids", "vector"), asked, shards, shard, build, search, schema)
     found = found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id != query_id")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -16,12 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusrank.session import fresh_dir, materialize
+from corpusrank.llm.sharded import as_matrix, search_shards
 
-ROWS_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 512
-#: Scoring starts once so many vectors for each wanted result are left.
+ROWS_PER_BLOCK = 8192
+QUERIES_PER_BLOCK = 256
+#: A search ends early once so many vectors for each wanted result are left.
 LEFT_PER_RESULT = 4
+#: Room for the rounding of sums, as a share of the product of two vectors' lengths.
+ROUNDING = 1e-12
+LARGEST = 2**63 - 1
 
 
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -33,61 +36,49 @@ def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     )
 
 
-def in_blocks(rows: DataFrame, count: int, size: int, name: str) -> DataFrame:
-    """Rows packed into blocks of about ``size``: ``<name>, ids, dims, values``, the vectors as one matrix."""
-
-    def pack(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
-        width = max(map(len, group["v"]))
-        matrix = np.zeros((len(group), width), dtype=np.int64)
-        for row, vector in enumerate(group["v"]):
-            matrix[row, : len(vector)] = vector
-        ids = group["vec_id"].to_numpy(dtype=np.int64)
-        return pd.DataFrame({name: [key[0]], "ids": [ids.tobytes()], "width": [width], "matrix": [matrix.tobytes()]})
-
-    dealt = rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(math.ceil(count / size) or 1)).cast("int"))
-    return dealt.groupBy(name).applyInPandas(pack, f"{name} int, ids binary, width int, matrix binary")
-
-
 class ImpactIndex:
-    """The postings of one block in segments of descending impact, with the norm of what follows each segment."""
+    """The postings of one block in segments of descending impact, with the length of what follows each segment."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray):
-        self.ids = ids
-        self.matrix = matrix.astype(np.float64)
-        impact = np.frexp(np.abs(self.matrix))[1]
-        self.segments = []
-        rest = self.matrix.copy()
-        for level in np.unique(impact[matrix != 0])[::-1]:
-            rows, dims = np.nonzero((impact == level) & (matrix != 0))
-            rest[rows, dims] = 0
-            self.segments.append((rows, dims, np.sqrt((rest**2).sum(1))))
+        self.ids, self.matrix = ids, matrix
+        values = matrix.astype(np.float64).T
+        impact = np.where(matrix.T != 0, np.frexp(np.abs(values))[1], -1)
+        self.lengths = np.sqrt((values**2).sum(0))
+        self.segments: list[tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray]] = []
+        for level in np.unique(impact[impact >= 0])[::-1]:
+            postings = []
+            for dim in np.flatnonzero((impact == level).any(1)).tolist():
+                rows = np.flatnonzero(impact[dim] == level)
+                postings.append((dim, rows, values[dim, rows]))
+            rest = np.sqrt(np.where(impact < level, values**2, 0).sum(0))
+            self.segments.append((postings, rest))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
         """``query, vector, score`` of the ``k`` best vectors for each query, other than the query itself."""
-        width = min(self.matrix.shape[1], queries.shape[1])
-        queries = queries[:, :width].astype(np.float64)
-        norms = np.sqrt((queries**2).sum(1))
-        itself = query_ids[:, None] == self.ids[None, :]
-        partial = np.zeros(itself.shape)
-        possible = ~itself
+        wanted = queries.astype(np.float64)
+        lengths = np.sqrt((wanted**2).sum(1))
+        itself = self.ids[:, None] == query_ids[None, :]
+        partial, possible = np.zeros(itself.shape), ~itself
         k = min(k, len(self.ids))
-        for rows, dims, rest in self.segments:
-            segment = np.zeros((len(self.ids), self.matrix.shape[1]))
-            segment[rows, dims] = self.matrix[rows, dims]
-            partial += queries @ segment[:, :width].T
-            # The margin covers the rounding of the norms; scores themselves are whole numbers and exact.
-            bound = norms[:, None] * rest[None, :] * (1 + 1e-9)
+        for postings, rest in self.segments:
+            for dim, rows, values in postings:
+                partial[rows] += values[:, None] * wanted[:, dim]
+            bound = (rest + ROUNDING * self.lengths)[:, None] * lengths
             surely = np.where(itself, -np.inf, partial - bound)
-            threshold = np.partition(surely, -k, axis=1)[:, -k]
-            possible = (partial + bound >= threshold[:, None]) & ~itself
+            threshold = np.partition(surely, -k, axis=0)[-k]
+            possible = (partial + bound >= threshold) & ~itself
             if possible.sum() <= LEFT_PER_RESULT * k * len(query_ids):
                 break
+        largest = int(np.abs(self.matrix).max(initial=0).astype(object)) * self.matrix.shape[1]
         for number, query_id in enumerate(query_ids.tolist()):
-            members = np.flatnonzero(possible[number])
-            scores = self.matrix[members, :width] @ queries[number]
-            best = np.lexsort((self.ids[members], -scores))[:k]
-            for member, score in zip(members[best].tolist(), scores[best].tolist()):
-                yield query_id, int(self.ids[member]), int(score)
+            members, query = np.flatnonzero(possible[:, number]), queries[number]
+            vectors = self.matrix[members]
+            if largest * int(np.abs(query).max(initial=0)) > LARGEST:  # whole numbers of any size
+                vectors, query = vectors.astype(object), query.astype(object)
+            scores = vectors @ query
+            best = sorted(zip((-scores).tolist(), self.ids[members].tolist()))[:k]
+            for score, member in best:
+                yield query_id, member, max(-LARGEST, min(LARGEST, -score))
 
 
 def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
@@ -96,29 +87,24 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     Components are multiplied by ``scale`` and rounded down, so scores are whole numbers. Returns ``query_id, rank,
     vec_id, score``; equal scores are ranked by the smaller id, and a query is no candidate for itself. Vectors that
     are null or hold null or non-finite components take no part; a shorter vector counts as filled up with zeros.
-    An empty table gives no rows.
+    Numbers beyond 64 bits become the largest that fit. An empty table gives no rows.
     """
-    spark = vectors.sparkSession
     rows, asked = whole_vectors(vectors, scale), whole_vectors(queries, scale)
-    n_rows, n_asked = rows.count(), asked.count()
-    index = materialize(in_blocks(rows, n_rows, ROWS_PER_BLOCK, "block"), fresh_dir(spark, "impact-index"))
-    query_blocks = in_blocks(asked, n_asked, QUERIES_PER_BLOCK, "query_block").select(
-        F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("matrix").alias("query_matrix"),
-        F.explode(F.sequence(F.lit(0), F.lit(math.ceil(n_rows / ROWS_PER_BLOCK) or 1) - 1)).alias("block"),
-    )
+    blocks = math.ceil(rows.count() / ROWS_PER_BLOCK) or 1
+
+    def build(block: pd.DataFrame) -> ImpactIndex:
+        return ImpactIndex(block["vec_id"].to_numpy(), as_matrix(block["v"].tolist(), np.int64))
+
+    def search(index: ImpactIndex, asking: pd.DataFrame) -> pd.DataFrame:
+        ids, width = asking["vec_id"].to_numpy(), index.matrix.shape[1]
+        wanted = as_matrix(asking["v"].tolist(), np.int64, width)
+        found = []
+        for first in range(0, len(ids), QUERIES_PER_BLOCK):
+            found += index.search(ids[first : first + QUERIES_PER_BLOCK], wanted[first : first + QUERIES_PER_BLOCK], k)
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, built = None, None
-        for batch in batches:
-            for row in batch.itertuples():
-                if row.block != block:
-                    ids = np.frombuffer(row.ids, dtype=np.int64)
-                    block, built = row.block, ImpactIndex(ids, np.frombuffer(row.matrix, np.int64).reshape(-1, row.width))
-                asking = np.frombuffer(row.query_matrix, np.int64).reshape(-1, row.query_width)
-                found = built.search(np.frombuffer(row.query_ids, dtype=np.int64), asking, k)
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-
-    found = query_blocks.join(index, "block").mapInPandas(search, "query_id bigint, vec_id bigint, score bigint")
+    schema = "query_id bigint, vec_id bigint, score bigint"
+    found = search_shards(rows, asked, blocks, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), build, search, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,8 @@
 import math
 import random
 
+import numpy as np
+
 from corpusrank.llm import top_scores as module
 from corpusrank.llm.top_scores import top_scores
 
@@ -43,3 +45,38 @@ def test_few_or_no_vectors(spark):
         (0, 1, 2, 5 * 256 * 256), (0, 2, 1, (128 - 512) * 256)
     ]
     assert top_scores(df.where("false"), df.where("false")).count() == 0
+
+
+def test_large_components_keep_their_digits(spark):
+    rows = [(0, [1000000.0, 1.0]), (1, [1000000.0, 1 / 256]), (2, [1000000.0, 3 / 256]), (3, [3e30, -1.0]), (4, [-3e30, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = [tuple(r) for r in top_scores(df, df.where("vec_id = 0"), k=5).orderBy("rank").collect()]
+    square = (256 * 1000000) ** 2
+    largest = 2**63 - 1
+    assert got == [(0, 1, 3, largest), (0, 2, 2, square + 3 * 256), (0, 3, 1, square + 256), (0, 4, 4, -largest)]
+
+
+def test_a_search_stops_before_the_last_segment(monkeypatch):
+    rng = np.random.default_rng(2)
+    matrix = np.where(rng.random((400, 6)) < 0.5, rng.integers(-3, 4, (400, 6)), rng.integers(-9000, 9000, (400, 6)))
+    index = module.ImpactIndex(np.arange(400), matrix)
+    reached = []
+    index.segments = [(_Seen(postings, reached), rest) for postings, rest in index.segments]
+    found = list(index.search(np.arange(3), matrix[:3], 5))
+    expected = []
+    for query in range(3):
+        scores = sorted((-int(matrix[i] @ matrix[query]), i) for i in range(400) if i != query)[:5]
+        expected += [(query, i, -score) for score, i in scores]
+    assert found == expected and len(reached) < len(index.segments)
+
+
+class _Seen(list):
+    """Postings that note when they are read."""
+
+    def __init__(self, postings, reached):
+        super().__init__(postings)
+        self.reached = reached
+
+    def __iter__(self):
+        self.reached.append(1)
+        return super().__iter__()
