@@ -31,6 +31,7 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
+UUID = re.compile("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 OWNED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
 
 #: A part of a path, address or compound name: a word, joined capitalised words, a number, or a few signs of any kind.
@@ -41,6 +42,8 @@ HEX_RUNS = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256))
 OWNED_RUNS = bytes(49 if chr(b).isalnum() and b < 128 or chr(b) in "+/_-" else 48 for b in range(256))
 
 LEAST_ENTROPY = 3.5
+#: So many repositories of one owner never make a template.
+FEW = 3
 
 
 def announced_spans(text: str, data: bytes) -> list[tuple[int, str, int]]:
@@ -57,11 +60,11 @@ def announced_spans(text: str, data: bytes) -> list[tuple[int, str, int]]:
 
 
 def looks_random(value: str) -> bool:
-    """True for a mix of upper-case letters, lower-case letters and digits without much repetition.
+    """True for a mix of letters and digits without much repetition, in one case or both.
 
-    Paths, addresses and compound names have such a mix too, but all their parts can be read.
+    Paths, addresses and compound names have such a mix too, but all their parts can be read. A UUID names something.
     """
-    if not (re.search("[a-z]", value) and re.search("[A-Z]", value) and re.search("[0-9]", value)):
+    if not (re.search("[A-Za-z]", value) and re.search("[0-9]", value)) or UUID.fullmatch(value):
         return False
     if all(READABLE.fullmatch(part) for part in re.split("[/_+-]", value)):
         return False
@@ -82,10 +85,10 @@ def lone_candidates(text: str, data: bytes, taken: list[tuple[int, str, int]]) -
     ]
 
 
-def scanned_documents(documents: DataFrame, repository: str, owner: str) -> DataFrame:
-    """``row, doc_id, repository, owner, spans, candidates`` of every document, written to the work folder."""
+def scanned_documents(documents: DataFrame, repository: str | None, owner: str) -> DataFrame:
+    """``row, doc_id, text_hash, repository, owner, spans, candidates`` of every document, written to the work folder."""
     schema = (
-        "doc_id bigint, repository string, owner string, "
+        "doc_id bigint, text_hash bigint, repository string, owner string, "
         "spans array<struct<start:bigint,kind:string,end:bigint>>, "
         "candidates array<struct<start:bigint,end:bigint,hash:string>>"
     )
@@ -103,7 +106,8 @@ def scanned_documents(documents: DataFrame, repository: str, owner: str) -> Data
 
     texts = documents.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.col(repository).cast("string").alias("repository"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
+        (F.col(repository) if repository else F.xxhash64(F.coalesce("text", F.lit("")))).cast("string").alias("repository"),
         F.col(owner).cast("string").alias("owner"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
@@ -111,26 +115,33 @@ def scanned_documents(documents: DataFrame, repository: str, owner: str) -> Data
     return materialize(scanned, fresh_dir(documents.sparkSession, "secret-scan"))
 
 
-def owned_hashes(candidates: DataFrame, most_owners: int, most_repositories: int) -> DataFrame:
-    """Hashes of the candidates that few enough owners and repositories have, as ``hash``."""
-    owners = candidates.groupBy("hash", "owner").agg(F.lit(1).alias("one")).groupBy("hash").agg(F.count("*").alias("owners"))
-    places = candidates.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("hash").agg(
-        F.count("*").alias("repositories")
+def owned_hashes(scanned: DataFrame, candidates: DataFrame, most_owners: int, most_percent: int) -> DataFrame:
+    """Hashes of the candidates that stay with few owners, as ``hash``.
+
+    What over ``most_percent`` of an owner's repositories hold, and more than ``FEW`` of them, is part of a template.
+    """
+    once = lambda df, *names: df.select(*names).distinct()
+    sizes = once(scanned, "owner", "repository").groupBy("owner").agg(F.count("*").alias("all_repositories"))
+    places = once(candidates, "hash", "owner", "repository").groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
+    sizes = sizes.withColumnRenamed("owner", "of")
+    limit = F.greatest(F.lit(FEW * 100), F.col("all_repositories") * most_percent)
+    judged = places.join(sizes, places["owner"].eqNullSafe(sizes["of"])).groupBy("hash").agg(
+        F.count("*").alias("owners"), F.max(F.col("repositories") * 100 > limit).alias("is_template")
     )
-    few = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
-    return owners.join(places, "hash").where(few).select("hash")
+    return judged.where((F.col("owners") <= most_owners) & ~F.col("is_template")).select("hash")
 
 
 def find_secrets(
     documents: DataFrame,
-    repository: str = "doc_id",
+    repository: str | None = None,
     owner: str = "source",
     most_owners: int = 1,
-    most_repositories: int = 3,
+    most_percent: int = 50,
 ) -> DataFrame:
-    """Find secrets in every document (``doc_id, text``, its repository and owner).
+    """Find secrets in every document (``doc_id, text``, its owner and, if named, its repository).
 
-    Returns ``row`` (a number for each input row), ``doc_id`` and ``found``, the spans ``start, kind, end`` in code
+    Without a repository, every different text is one, so copies count once. Returns ``row`` (a number for each input
+    row), ``doc_id``, ``text_hash`` and ``found``, the spans ``start, kind, end`` in code
     points, end exclusive, ordered by start and then kind. ``assign``, ``access`` and ``hex`` spans follow from the text
     alone, ``owned`` spans from the corpus. A null text is empty, a null owner or repository is one of its own,
     repeated rows are reported each, and an empty table gives no rows.
@@ -139,12 +150,12 @@ def find_secrets(
     candidates = scanned.select("row", "owner", "repository", F.explode("candidates").alias("c")).select(
         "row", "owner", "repository", "c.*"
     )
-    owned = candidates.join(owned_hashes(candidates, most_owners, most_repositories), "hash").groupBy("row").agg(
+    owned = candidates.join(owned_hashes(scanned, candidates, most_owners, most_percent), "hash").groupBy("row").agg(
         F.collect_list(F.struct("start", F.lit("owned").alias("kind"), "end")).alias("owned")
     )
     # No two spans with the same start meet out of order: an owned span never overlaps another.
     found = F.array_sort(F.concat("spans", F.coalesce("owned", F.array().cast("array<struct<start:bigint,kind:string,end:bigint>>"))), _by_start)
-    return scanned.join(owned, "row", "left").select("row", "doc_id", found.alias("found"))
+    return scanned.join(owned, "row", "left").select("row", "doc_id", "text_hash", found.alias("found"))
 
 
 def _by_start(a, b):
@@ -168,16 +179,24 @@ def summarised_secrets(found: DataFrame) -> DataFrame:
     )
 
 
-def masked(text, spans) -> F.Column:
-    """The text with every span replaced by ``[kind]``; overlapping spans are masked together."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at"))
+def without_secrets(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with every span ``start, end, kind`` replaced by ``[kind]``; overlapping spans are masked together."""
+    parts, at = [], 0
+    for start, end, kind in spans:
+        if start >= at:
+            parts += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def masked(text: F.Column, spans: F.Column) -> F.Column:
+    """The text without its secrets, given the ``found`` of :func:`find_secrets`; null where that is null."""
 
-    def step(state, span):
-        fresh = span["start"] >= state["at"]
-        piece = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.concat(state["out"], F.when(fresh, piece).otherwise("")).alias("out"),
-            F.greatest(state["at"], span["end"]).alias("at"),
-        )
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([
+            None if text is None else without_secrets(text, [(s["start"], s["end"], s["kind"]) for s in spans])
+            for text, spans in zip(texts, found)
+        ], dtype=object)
 
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return mask(F.when(spans.isNotNull(), text), spans)

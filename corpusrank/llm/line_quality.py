@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusrank.llm.repeats import join_counted
 from corpusrank.session import fresh_dir, materialize
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -80,8 +81,10 @@ def measured_documents(documents: DataFrame, host: str = "source") -> DataFrame:
         return pd.DataFrame(rows, columns=[*COUNTS, "line_keys", "line_words"])
 
     text = F.coalesce("document.text", F.lit(""))
-    measured = identified(documents).select(*IDENTITY, measures(text, host_name(host)).alias("measured")).select(
-        F.monotonically_increasing_id().alias("row"), *IDENTITY, "measured.*"
+    measured = identified(documents).select(
+        *IDENTITY, F.col("document.doc_id").cast("bigint").alias("doc_id"), measures(text, host_name(host)).alias("measured")
+    ).select(
+        F.monotonically_increasing_id().alias("row"), *IDENTITY, "doc_id", "measured.*"
     )
     measured = measured.withColumn("content", F.xxhash64(F.array_sort("line_keys")))
     return materialize(measured, fresh_dir(documents.sparkSession, "line-quality"))
@@ -99,14 +102,16 @@ def host_name(host: str) -> Column:
 
 
 def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
-    """Keys of lines that more than ``most_documents`` different documents of one host hold.
+    """Keys of lines (``key, doc_id, content``) that more than ``most_documents`` different documents of one host hold.
 
-    Copies of a document count once, as they share their ``content``. ``first_row`` is the one document that keeps
-    the line, so no text disappears from the corpus.
+    Copies of a document count once, as they share their ``content``. ``first`` is the one document that keeps the line,
+    so no text disappears from the corpus: the one with the smallest id. ``places`` is the number of rows with the line.
     """
-    documents = lines.groupBy("key", "content").agg(F.min("row").alias("row"))
-    counted = documents.groupBy("key").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
-    return counted.where(F.col("n") > most_documents).select("key", "first_row")
+    documents = lines.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("places"))
+    counted = documents.groupBy("key").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "content")).alias("first"), F.sum("places").alias("places")
+    )
+    return counted.where(F.col("n") > most_documents).select("key", "first", "places")
 
 
 def judge_documents(
@@ -126,14 +131,15 @@ def judge_documents(
     gives no rows. ``documents`` is read twice and must hold the same rows both times.
     """
     measured = measured_documents(documents, host)
-    lines = measured.select("row", "content", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line")).select(
-        "row", "content", F.col("line.line_keys").alias("key"), F.col("line.line_words").alias("words")
+    lines = measured.select(
+        "row", "doc_id", "content", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line")
+    ).select("row", "doc_id", "content", F.col("line.line_keys").alias("key"), F.col("line.line_words").alias("words"))
+    frequent = materialize(
+        frequent_lines(lines.select("key", "doc_id", "content"), most_documents), fresh_dir(documents.sparkSession, "frequent-lines")
     )
-    frequent = frequent_lines(lines.select("row", "content", "key"), most_documents)
     removed = (
-        lines.select("row", "key", "words")
-        .join(frequent, "key")
-        .where(F.col("row") != F.col("first_row"))
+        join_counted(lines, frequent, ["key"], "places")
+        .where(~F.struct("doc_id", "content").eqNullSafe(F.col("first")))
         .groupBy("row")
         .agg(F.sum("words").alias("removed"), F.collect_list("key").alias("removed_keys"))
     )
@@ -150,7 +156,7 @@ def judge_documents(
     depleted = 100 * left < fewest_left_percent * F.col("n_words")
     changed = F.col("removed_keys").isNotNull()
     text = cleaned(F.when(changed, F.col("document.text")), host_name(host), "removed_keys")
-    judged = measured.drop("line_keys", "line_words", "content").join(removed, "row", "left")
+    judged = measured.drop("line_keys", "line_words", "content", "doc_id").join(removed, "row", "left")
     # Texts move once, and only here; none is written to the work folder.
     return judged.join(identified(documents).dropDuplicates(IDENTITY), IDENTITY).select(
         "row",

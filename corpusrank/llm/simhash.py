@@ -3,6 +3,9 @@
 Fingerprints at most three bits apart are found by equality alone: of two 32-bit halves one differs in at most one
 bit, so the two agree on that half once the right bit is left out. Each fingerprint is indexed under all 64 halves
 with one bit left out, and fingerprints that meet under a key are compared in full.
+
+A key that very many fingerprints share is split. They differ in three bits at most in the other half as well, so of its
+four bytes one is the same, and only fingerprints with an equal byte in its place are compared.
 """
 
 from __future__ import annotations
@@ -21,8 +24,12 @@ from corpusrank.session import fresh_dir, materialize
 HALF = 32
 MOST_BITS = 3
 SEED = 42
+#: A signature has 32 bits of a half and the number of the bit that is left out.
+SIGNATURE_BITS = 38
 AT_ONCE = 1 << 15
 COMPARED_AT_ONCE = 1 << 22
+#: Fingerprints with one signature that a task compares with each other; more are split by a further byte.
+COMPARED_IN_TASK = 1 << 13
 
 
 def fingerprint(text: str, words_per_shingle: int) -> int:
@@ -127,33 +134,76 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Pairs ``a, b`` of different fingerprints whose links connect all that are at most ``most_bits`` apart."""
     if most_bits > MOST_BITS:
         raise ValueError(f"two halves find fingerprints up to {MOST_BITS} bits apart")
+    keyed = signatures(prints.select("fingerprint").distinct())
+    folder = fresh_dir(prints.sparkSession, "fingerprint-links")
+    found = materialize(_compared(keyed, most_bits, COMPARED_IN_TASK), f"{folder}/found")
+    links, crowded = found.where("NOT crowded"), found.where("crowded")
+    if not crowded.isEmpty():
+        links = links.unionByName(_compared(split_signatures(crowded), most_bits, None))
+    return links.select("a", "b").distinct()
+
+
+def split_signatures(crowded: DataFrame) -> DataFrame:
+    """Fingerprints ``b`` of crowded signatures ``a``, under four longer signatures: one for each byte of the other half."""
+    other = F.when(F.shiftright("a", HALF) < HALF, F.shiftright("b", HALF)).otherwise(F.col("b"))
+    byte = lambda place: F.shiftright(other, 8 * place).bitwiseAND(F.lit(255))
+    longer = [
+        F.col("a").bitwiseOR(F.shiftleft(byte(place) * 4 + place, SIGNATURE_BITS)) for place in range(HALF // 8)
+    ]
+    return crowded.select(F.explode(F.array(*longer)).alias("signature"), F.col("b").alias("fingerprint"))
+
+
+def _compared(keyed: DataFrame, most_bits: int, most: int | None) -> DataFrame:
+    """Links ``a, b`` among the fingerprints of each signature.
+
+    Of a signature with more than ``most``, each ``fingerprint`` comes back as ``b`` with the signature as ``a``, and
+    ``crowded`` is true.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, values = np.array([], dtype=np.int64), np.array([], dtype=np.uint64)
+        crowded: int | None = None
         for batch in batches:
             keys = np.concatenate([keys, batch["signature"].to_numpy()])
             values = np.concatenate([values, batch["fingerprint"].to_numpy().view(np.uint64)])
+            if not len(keys):
+                continue
+            if crowded is not None:  # more of a signature that is known to be crowded
+                end = int(np.searchsorted(keys, crowded, side="right"))
+                yield _put_off(keys[:end], values[:end])
+                keys, values = keys[end:], values[end:]
+                crowded = None if len(keys) else crowded
             whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            yield _links_of_runs(keys[:whole], values[:whole], most_bits)
+            yield from _links_of_runs(keys[:whole], values[:whole], most_bits, most)
             keys, values = keys[whole:], values[whole:]
-        yield _links_of_runs(keys, values, most_bits)
+            if most and len(keys) > most:
+                crowded = int(keys[0])
+                yield _put_off(keys, values)
+                keys, values = keys[:0], values[:0]
+        yield from _links_of_runs(keys, values, most_bits, most)
 
-    keyed = signatures(prints.select("fingerprint").distinct())
-    sorted_keys = keyed.repartition("signature").sortWithinPartitions("signature")
-    return sorted_keys.mapInPandas(run, "a bigint, b bigint").distinct()
+    dealt = keyed.repartition("signature").sortWithinPartitions("signature")
+    return dealt.mapInPandas(run, "a bigint, b bigint, crowded boolean")
+
+
+def _put_off(keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"a": keys, "b": values.view(np.int64), "crowded": True})
 
 
-def _links_of_runs(keys: np.ndarray, values: np.ndarray, most_bits: int) -> pd.DataFrame:
+def _links_of_runs(keys: np.ndarray, values: np.ndarray, most_bits: int, most: int | None) -> Iterator[pd.DataFrame]:
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.array([], dtype=int)
     ends = np.append(starts[1:], len(keys))
     heads, tails = [np.array([], dtype=np.uint64)], [np.array([], dtype=np.uint64)]
     shared = ends - starts > 1
     for start, end in zip(starts[shared].tolist(), ends[shared].tolist()):
-        a, b = spanning_links(values[start:end], int(keys[start]) >> HALF, most_bits)
+        if most and end - start > most:
+            yield _put_off(keys[start:end], values[start:end])
+            continue
+        a, b = spanning_links(values[start:end], (int(keys[start]) >> HALF) % (2 * HALF), most_bits)
         heads.append(a)
         tails.append(b)
     pairs = pd.DataFrame({"a": np.concatenate(heads).view(np.int64), "b": np.concatenate(tails).view(np.int64)})
-    return pairs.drop_duplicates()
+    yield pairs.drop_duplicates().assign(crowded=False)
 
 
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, most_bits: int = MOST_BITS) -> DataFrame:

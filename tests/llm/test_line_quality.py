@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -41,6 +42,35 @@ def test_lines_of_many_documents_are_removed_and_depleted_documents_rejected(spa
     assert rows[9].base_failed and rows[10].base_failed and rows[11].kept
 
 
+def plain_verdicts(rows, most_documents):
+    """Words left of each text, by comparing the lines of all documents of a host."""
+    lines = {i: [line for line in text.split("\n") if line.split()] for i, _, text in rows}
+    left = {}
+    for i, host, text in rows:
+        removed = 0
+        for line in set(lines[i]):
+            holders = [(j, tuple(sorted(set(lines[j])))) for j, other, _ in rows if other == host and line in lines[j]]
+            if len({content for _, content in holders}) > most_documents and min(holders)[0] != i:
+                removed += len(line.split()) * lines[i].count(line)
+        left[i] = len(text.split()) - removed
+    return left
+
+
+def test_verdicts_equal_a_plain_comparison_in_any_layout(spark):
+    rng = random.Random(8)
+    pool = [f"{prose(i, rng.randint(1, 9))} {chr(97 + i)}" for i in range(20)]
+    rows = [(i, rng.choice("ab"), "\n".join(rng.choices(pool, k=rng.randint(1, 9)))) for i in range(120)]
+    rows += [(200 + i, rows[i][1], rows[i][2]) for i in range(30)]
+    expected = plain_verdicts(rows, 20)
+    assert any(expected[i] < len(text.split()) for i, _, text in rows)
+    for parts in (1, 7):
+        rng.shuffle(rows)
+        table = spark.createDataFrame(rows, "doc_id bigint, source string, text string").repartition(parts)
+        judged = judge_documents(table, most_documents=20).collect()
+        assert {row.document.doc_id: row.n_words_left for row in judged} == expected
+        assert all(len(row.document.text.split()) == row.n_words_left for row in judged)
+
+
 def test_other_hosts_and_copies_do_not_count(spark):
     menu = prose(0, 60)
     texts = [f"{menu}\n{prose(i, 30)}" for i in range(1, 9)]

@@ -1,7 +1,10 @@
 import random
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from corpusrank.llm import simhash
 from corpusrank.llm.components import connected_components
 from corpusrank.llm.simhash import fingerprint, near_duplicates, near_links
 from tests.llm.samples import documents, prose
@@ -29,7 +32,9 @@ def test_fingerprints_match_a_plain_version():
         assert fingerprint(text, 3) == plain_fingerprint(text)
 
 
-def test_links_connect_exactly_what_is_close(spark):
+@pytest.mark.parametrize("compared_in_task", [simhash.COMPARED_IN_TASK, 2])
+def test_links_connect_exactly_what_is_close(spark, monkeypatch, compared_in_task):
+    monkeypatch.setattr(simhash, "COMPARED_IN_TASK", compared_in_task)
     rng = random.Random(5)
     values = []
     for _ in range(40):
@@ -49,6 +54,25 @@ def test_links_connect_exactly_what_is_close(spark):
     assert all((groups[i] == groups[j]) == (expected[i] == expected[j]) for i, j in pairs)
 
 
+def test_a_crowded_signature_is_split_over_several_tasks(spark):
+    """A hundred thousand fingerprints with one half in common."""
+    rng = random.Random(3)
+    low = {rng.getrandbits(32) for _ in range(50_000)}
+    low |= {value ^ 1 << rng.randrange(32) for value in low}
+    prints = spark.createDataFrame([(5 << 32 | value,) for value in low], "fingerprint bigint")
+    split = simhash.split_signatures(prints.select(F.lit(33 << 32 | 5).cast("bigint").alias("a"), F.col("fingerprint").alias("b")))
+    sizes = split.groupBy("signature").count()
+    assert sizes.count() == 4 * 256 and sizes.agg(F.max("count")).first()[0] < len(low) / 100
+    links = near_links(prints)
+    found = {row.node: row.component for row in connected_components(links, "a", "b").collect()}
+    alone = [v for v in low if 5 << 32 | v not in found]
+    assert not alone
+    for value in rng.sample(sorted(low), 2000):
+        for bit in range(32):
+            if value ^ 1 << bit in low:
+                assert found[5 << 32 | value] == found[5 << 32 | value ^ 1 << bit]
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(1000, i) for i in range(1001, 1100)] + [(5000, 5000)]
     rows = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), "a", "b").collect()
