@@ -229,7 +229,9 @@ def archive_pages(pages: DataFrame, smallest: int = 1000, folder: str | None = N
     holders = entries.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("holder"))
     # Written first: what comes out of a few archive names is far larger than Spark would guess for a join.
     read = materialize(read_archives(archives), f"{folder}/read")
-    read = read.join(pages_of, "record_id").join(holders, "refers_to", "left")
-    return read.select(
+    read = read.join(pages_of, "record_id")
+    # Responses refer to nothing, so only revisits take part in the second join.
+    responses = read.where("refers_to IS NULL").withColumn("holder", F.lit(None).cast("bigint"))
+    return responses.unionByName(read.where("refers_to IS NOT NULL").join(holders, "refers_to")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("holder").alias("refers_to"), "url", "record_id"
     )
