@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from corpusrank.llm.sharded import as_matrix, search_shards
 
 ROWS_PER_BLOCK = 8192
-QUERIES_PER_BLOCK = 256
+QUERIES_PER_BLOCK = 64
 #: A search ends early once so many vectors for each wanted result are left.
 LEFT_PER_RESULT = 4
-#: Room for the rounding of sums, as a share of the product of two vectors' lengths.
-ROUNDING = 1e-12
+#: Room for the rounding of partial scores in each dimension, as a share of the product of two vectors' lengths.
+ROUNDING = 2.5e-7
 LARGEST = 2**63 - 1
+NOTHING = -9999
 
 
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -36,16 +37,24 @@ def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     )
 
 
+def _scaled(vectors: np.ndarray, axis: int | None) -> np.ndarray:
+    """Vectors over the largest value of all, or each over its own."""
+    values = vectors.astype(np.float64)
+    largest = np.abs(values).max(axis=axis, keepdims=True, initial=0)
+    return (values / np.where(largest > 0, largest, 1)).astype(np.float32)
+
+
 class ImpactIndex:
     """The postings of one block in segments of descending impact, with the length of what follows each segment."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray):
         self.ids, self.matrix = ids, matrix
-        values = matrix.astype(np.float64).T
-        impact = np.where(matrix.T != 0, np.frexp(np.abs(values))[1], -1)
+        # Partial scores only compare vectors, so the largest value may count as one.
+        values = _scaled(matrix, None).T
+        impact = np.where(matrix.T != 0, np.frexp(np.abs(values))[1], NOTHING)
         self.lengths = np.sqrt((values**2).sum(0))
         self.segments: list[tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray]] = []
-        for level in np.unique(impact[impact >= 0])[::-1]:
+        for level in np.unique(impact[impact > NOTHING])[::-1]:
             postings = []
             for dim in np.flatnonzero((impact == level).any(1)).tolist():
                 rows = np.flatnonzero(impact[dim] == level)
@@ -55,15 +64,15 @@ class ImpactIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
         """``query, vector, score`` of the ``k`` best vectors for each query, other than the query itself."""
-        wanted = queries.astype(np.float64)
+        wanted = _scaled(queries, 1)
         lengths = np.sqrt((wanted**2).sum(1))
         itself = self.ids[:, None] == query_ids[None, :]
-        partial, possible = np.zeros(itself.shape), ~itself
+        partial, possible = np.zeros(itself.shape, dtype=np.float32), ~itself
         k = min(k, len(self.ids))
         for postings, rest in self.segments:
             for dim, rows, values in postings:
                 partial[rows] += values[:, None] * wanted[:, dim]
-            bound = (rest + ROUNDING * self.lengths)[:, None] * lengths
+            bound = (rest + ROUNDING * len(wanted[0]) * self.lengths)[:, None] * lengths
             surely = np.where(itself, -np.inf, partial - bound)
             threshold = np.partition(surely, -k, axis=0)[-k]
             possible = (partial + bound >= threshold) & ~itself
