@@ -124,7 +124,7 @@ def saved_rounds(spark, state_dir: str) -> dict[int, str]:
 LINKS_PER_SPLIT = 1 << 20
 
 
-def _split_links(edge_rows: DataFrame, partitions: int, links_per_split: int) -> tuple[DataFrame, DataFrame]:
+def split_links(edge_rows: DataFrame, partitions: int, links_per_split: int) -> tuple[DataFrame, DataFrame]:
     """Weighted edges partitioned by (src, split), and the sources that have several splits.
 
     A source with ``d`` out-links gets ``ceil(d / links_per_split)`` splits; its edges are dealt to the splits
@@ -143,16 +143,18 @@ def _split_links(edge_rows: DataFrame, partitions: int, links_per_split: int) ->
     return links, degrees.where(F.col("_splits") > 1).select(F.col("src").alias("id"), "_splits")
 
 
-def _split_step(links: DataFrame, splits: DataFrame, ranks: DataFrame, damping: float | None) -> DataFrame:
-    """One round over split links: every rank goes to each split of its page."""
+def split_contributions(links: DataFrame, splits: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What every split link carries, ``dst, contribution``: every rank goes to each split of its page."""
     last = F.coalesce(F.col("_splits"), F.lit(1)) - 1
     sent = ranks.join(splits, "id", "left").select("id", "rank", F.explode(F.sequence(F.lit(0), last)).alias("_split"))
-    received = (
-        links.join(sent, (links["src"] == sent["id"]) & (links["_split"] == sent["_split"]))
-        .select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
-        .groupBy("dst")
-        .agg(F.sum("contribution").alias("_sum"))
+    return links.join(sent, (links["src"] == sent["id"]) & (links["_split"] == sent["_split"])).select(
+        "dst", (F.col("rank") / F.col("out_degree")).alias("contribution")
     )
+
+
+def _split_step(links: DataFrame, splits: DataFrame, ranks: DataFrame, damping: float | None) -> DataFrame:
+    """One round over split links."""
+    received = split_contributions(links, splits, ranks).groupBy("dst").agg(F.sum("contribution").alias("_sum"))
     rank = F.col("_sum") if damping is None else F.lit(1.0 - damping) + F.lit(damping) * F.col("_sum")
     return received.select(F.col("dst").alias("id"), rank.alias("rank"))
 
@@ -197,7 +199,7 @@ def pagerank(
 
     edge_rows = materialize(edge_rows.select("src", "dst"), fresh_dir(spark, "pagerank-edges"))
     ranks = spark.read.parquet(done[start]) if done else initial_ranks(edge_rows)
-    links, splits = _split_links(edge_rows, int(spark.conf.get("spark.sql.shuffle.partitions")), links_per_split)
+    links, splits = split_links(edge_rows, int(spark.conf.get("spark.sql.shuffle.partitions")), links_per_split)
     links, splits = links.persist(StorageLevel.MEMORY_AND_DISK), splits.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if on_round is not None and start == 0:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusrank import fs
-from corpusrank.operators import graph, link_groups, link_scores, mentions
+from corpusrank.operators import graph, link_groups, link_scores, mentions, misspellings
 from corpusrank.plans.tables import LINK_LINES, adjacency, dump_lines, input_path, titles
 from corpusrank.session import fresh_dir, materialize, work_dir
 from corpusrank.sources.delimited import write_delimited
@@ -197,6 +197,18 @@ def hubs_and_authorities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(titles(spark, data_dir), "id", "left").select("id", "title", "hub", "authority")
 
 
+def related_pages_job(spark: SparkSession, data_dir: str, pattern: str = graph.TOPIC_PATTERN) -> DataFrame:
+    """How close every page is to the pages of a topic, for a reader who starts at these and keeps clicking."""
+    page_titles = titles(spark, data_dir)
+    scores = link_scores.related_pages(_edges(spark, data_dir), graph.search_titles(page_titles, pattern))
+    return scores.join(page_titles, "id", "left").select("id", "title", "score")
+
+
+def misspelled_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose titles are one or two typing errors apart."""
+    return misspellings.misspelled_titles(titles(spark, data_dir))
+
+
 def strongly_connected_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of pages that can all reach one another: the connected core of the link graph and what lies outside."""
     groups = link_groups.strongly_connected(_edges(spark, data_dir))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from corpusrank.operators.link_scores import clicks_to, hubs_and_authorities
+from corpusrank.operators.link_scores import clicks_to, hubs_and_authorities, related_pages
 from corpusrank.plans.graph_jobs import clicks_to_target_job, hubs_and_authorities_job
 
 
@@ -56,3 +56,38 @@ def test_jobs_on_the_tables(spark, data_root):
     scores = hubs_and_authorities_job(spark, folder).toPandas()
     assert scores["id"].is_unique
     assert (scores["hub"] ** 2).sum() == pytest.approx(1) and (scores["authority"] ** 2).sum() == pytest.approx(1)
+
+
+def stationary(edges, starts, follow=0.85):
+    """Exact shares of a reader's steps, by solving for the chain's fixed point."""
+    pages = sorted({p for e in edges for p in e} | set(starts))
+    place = {p: i for i, p in enumerate(pages)}
+    moves, jump = np.zeros((len(pages), len(pages))), np.zeros(len(pages))
+    jump[[place[p] for p in starts]] = 1 / len(starts)
+    for a, b in edges:
+        moves[place[a], place[b]] += 1
+    for row in moves:
+        row[:] = follow * row / row.sum() + (1 - follow) * jump if row.sum() else jump
+    system = np.vstack([moves.T - np.eye(len(pages)), np.ones(len(pages))])
+    shares = np.linalg.lstsq(system, np.append(np.zeros(len(pages)), 1), rcond=None)[0]
+    return dict(zip(pages, shares))
+
+
+def test_related_pages_are_within_the_error(spark):
+    rng = random.Random(3)
+    edges = [(rng.randint(1, 40), rng.choice([1, rng.randint(1, 50)])) for _ in range(150)] + [(7, 7), (7, 7), (60, 1)]
+    starts = [3, 7, 55]
+    expected = stationary(edges, starts)
+    frame = spark.createDataFrame(edges, "src bigint, dst bigint")
+    asked = spark.createDataFrame([(p,) for p in [*starts, 3]], "id bigint")
+    for links_per_split in (1 << 20, 2):
+        got = {r.id: r.score for r in related_pages(frame, asked, links_per_split=links_per_split).collect()}
+        assert abs(sum(got.values()) - 1) < 1e-9
+        assert all(abs(got.get(page, 0) - share) <= 1e-7 for page, share in expected.items())
+        assert 55 in got and 60 not in got
+
+
+def test_related_pages_without_starts_or_links(spark):
+    edges, starts = spark.createDataFrame([(1, 2)], "src bigint, dst bigint"), spark.createDataFrame([(5,)], "id bigint")
+    assert related_pages(edges, starts.where("id < 0")).count() == 0
+    assert [tuple(r) for r in related_pages(edges.where("src < 0"), starts).collect()] == [(5, 1.0)]
