@@ -124,12 +124,12 @@ def saved_rounds(spark, state_dir: str) -> dict[int, str]:
 LINKS_PER_SPLIT = 1 << 20
 
 
-def split_links(edge_rows: DataFrame, partitions: int, links_per_split: int) -> tuple[DataFrame, DataFrame]:
-    """Weighted edges partitioned by (src, split), and the sources that have several splits.
+def split_links(edge_rows: DataFrame, partitions: int, links_per_split: int) -> tuple[DataFrame, DataFrame | None]:
+    """Weighted edges partitioned by (src, split), and the sources that have several splits, None if no source does.
 
     A source with ``d`` out-links gets ``ceil(d / links_per_split)`` splits; its edges are dealt to the splits
     by a hash of the target (the same after any recomputation), so a source's edges spread over its splits
-    as evenly as its distinct targets allow.
+    as evenly as its distinct targets allow. Both frames are persisted; the caller unpersists them.
     """
     degrees = out_degree(edge_rows).withColumn(
         "_splits", F.ceil(F.col("out_degree") / F.lit(links_per_split)).cast("int")
@@ -140,19 +140,23 @@ def split_links(edge_rows: DataFrame, partitions: int, links_per_split: int) ->
         .select("src", "_split", "dst", "out_degree")
         .repartition(partitions, "src", "_split")
     )
-    return links, degrees.where(F.col("_splits") > 1).select(F.col("src").alias("id"), "_splits")
+    splits = degrees.where(F.col("_splits") > 1).select(F.col("src").alias("id"), "_splits")
+    return links.persist(StorageLevel.MEMORY_AND_DISK), None if splits.isEmpty() else splits.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def split_contributions(links: DataFrame, splits: DataFrame, ranks: DataFrame) -> DataFrame:
+def split_contributions(links: DataFrame, splits: DataFrame | None, ranks: DataFrame) -> DataFrame:
     """What every split link carries, ``dst, contribution``: every rank goes to each split of its page."""
-    last = F.coalesce(F.col("_splits"), F.lit(1)) - 1
-    sent = ranks.join(splits, "id", "left").select("id", "rank", F.explode(F.sequence(F.lit(0), last)).alias("_split"))
+    if splits is None:
+        sent = ranks.select("id", "rank", F.lit(0).alias("_split"))
+    else:
+        last = F.coalesce(F.col("_splits"), F.lit(1)) - 1
+        sent = ranks.join(splits, "id", "left").select("id", "rank", F.explode(F.sequence(F.lit(0), last)).alias("_split"))
     return links.join(sent, (links["src"] == sent["id"]) & (links["_split"] == sent["_split"])).select(
         "dst", (F.col("rank") / F.col("out_degree")).alias("contribution")
     )
 
 
-def _split_step(links: DataFrame, splits: DataFrame, ranks: DataFrame, damping: float | None) -> DataFrame:
+def _split_step(links: DataFrame, splits: DataFrame | None, ranks: DataFrame, damping: float | None) -> DataFrame:
     """One round over split links."""
     received = split_contributions(links, splits, ranks).groupBy("dst").agg(F.sum("contribution").alias("_sum"))
     rank = F.col("_sum") if damping is None else F.lit(1.0 - damping) + F.lit(damping) * F.col("_sum")
@@ -200,7 +204,6 @@ def pagerank(
     edge_rows = materialize(edge_rows.select("src", "dst"), fresh_dir(spark, "pagerank-edges"))
     ranks = spark.read.parquet(done[start]) if done else initial_ranks(edge_rows)
     links, splits = split_links(edge_rows, int(spark.conf.get("spark.sql.shuffle.partitions")), links_per_split)
-    links, splits = links.persist(StorageLevel.MEMORY_AND_DISK), splits.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if on_round is not None and start == 0:
             on_round(0, ranks)
@@ -215,7 +218,8 @@ def pagerank(
                 on_round(round_no, ranks)
     finally:
         links.unpersist()
-        splits.unpersist()
+        if splits is not None:
+            splits.unpersist()
     return ranks
 
 

@@ -49,6 +49,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dead_end_pages": G.DEAD_END_PAGES_SQL,
     "duplicate_titles": G.DUPLICATE_TITLES_SQL,
     "streaming_corpus_term_counts": T.STREAMING_CORPUS_TERM_COUNTS_SQL,
+    "streaming_term_bursts": T.STREAMING_TERM_BURSTS_SQL,
     "streaming_current_articles": Q.STREAMING_CURRENT_ARTICLES_SQL,
     "streaming_dump_quarantine": Q.STREAMING_DUMP_QUARANTINE_SQL,
     "streaming_adjacency_merge": G.STREAMING_ADJACENCY_MERGE_SQL,

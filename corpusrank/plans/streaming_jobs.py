@@ -27,6 +27,16 @@ def corpus_term_counts_stream(
     return jobs.read_corpus_term_counts(spark, f"{state}/counts")
 
 
+def term_bursts_stream(
+    spark: SparkSession, source: str, state: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    state = state or fresh_dir(spark, "streaming_term_bursts")
+    jobs.stream_term_bursts(
+        spark, source, DUMP_LINES_SCHEMA, f"{state}/counts", f"{state}/bursts", f"{state}/checkpoint", files_per_batch
+    )
+    return jobs.read_term_bursts(spark, f"{state}/bursts")
+
+
 def current_articles_stream(
     spark: SparkSession, source: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -308,3 +308,20 @@ SELECT unnest(p[1:len(p) - 1]) AS text FROM pieces
 """
 
 STREAMING_CORPUS_TERM_COUNTS_SQL = CORPUS_TERM_COUNTS_SQL
+
+STREAMING_TERM_BURSTS_SQL = f"""
+WITH {TERMS},
+daily AS (
+  SELECT CAST(l.fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, o.term, count(*) AS freq
+  FROM occurrences o JOIN dump_lines l USING (line_id) WHERE l.fetched_at IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT day, sum(freq) AS total FROM daily GROUP BY day),
+earlier AS (
+  SELECT d.day, d.term, d.freq, t.total,
+         coalesce((SELECT sum(e.freq) FROM daily e WHERE e.term = d.term AND e.day < d.day), 0) AS earlier_freq,
+         (SELECT sum(e.total) FROM totals e WHERE e.day < d.day) AS earlier_total
+  FROM daily d JOIN totals t USING (day) WHERE d.freq >= 10
+)
+SELECT day, term, freq, CAST(earlier_freq AS BIGINT) AS earlier_freq
+FROM earlier WHERE freq * earlier_total >= 3 * earlier_freq * total
+"""

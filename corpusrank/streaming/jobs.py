@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corpusrank.operators.bursts import daily_term_counts, term_bursts
+from corpusrank.operators.graph import merge_adjacency
 from corpusrank.operators.profiles import corpus_term_counts
 from corpusrank.operators.quality import dump_line_quarantine, latest_captures
 from corpusrank.sources.dump import valid_articles
 from corpusrank.sources.links import read_adjacency
-from corpusrank.sources.tables import append_batch, read_batches
+from corpusrank.sources.tables import append_batch, read_batches, read_snapshot, write_snapshot
 
 COUNTS_SCHEMA = "term string, freq bigint, _batch bigint"
+DAILY_COUNTS_SCHEMA = "day date, term string, freq bigint"
+BURSTS_SCHEMA = "day date, term string, freq bigint, earlier_freq bigint"
 ARTICLES_SCHEMA = "doc_id bigint, line_id bigint, title string, text string, fetched_at timestamp"
 VALID_SCHEMA = "line_id bigint, doc_id bigint, title string, text string"
 QUARANTINE_SCHEMA = "line_id bigint, dump_file string, line_no bigint, reason string"
-ADJACENCY_SCHEMA = "src bigint, dsts array<bigint>, _batch bigint"
+ADJACENCY_SCHEMA = "src bigint, dsts array<bigint>"
 
 
 def _source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -58,6 +62,34 @@ def read_corpus_term_counts(spark: SparkSession, table: str) -> DataFrame:
     return rows.groupBy("term").agg(F.max_by("freq", "_batch").alias("freq"))
 
 
+def stream_term_bursts(
+    spark: SparkSession, source: str, schema: StructType, counts_table: str, bursts_table: str, checkpoint: str,
+    files_per_batch: int | None = None,
+) -> None:
+    """Keep the table of term bursts up to date as dump lines arrive.
+
+    The counts of each day and term only grow, so of several batches that wrote one the largest is current. A late line
+    can turn any later day's terms into bursts or back; every batch therefore derives the bursts anew from the counts, not
+    from the texts, and writes them as the next version of their table. There is no watermark: however late a line is, it
+    counts on its own day.
+    """
+    counts = daily_term_counts(valid_articles(_source(spark, source, schema, files_per_batch)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, counts_table, batch_id)
+        written = read_batches(batch.sparkSession, counts_table, DAILY_COUNTS_SCHEMA)
+        current = written.groupBy("day", "term").agg(F.max("freq").alias("freq"))
+        write_snapshot(term_bursts(current), bursts_table)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_term_bursts(spark: SparkSession, table: str) -> DataFrame:
+    """The bursts over all batches written so far."""
+    bursts = read_snapshot(spark, table)
+    return spark.createDataFrame([], BURSTS_SCHEMA) if bursts is None else bursts
+
+
 def stream_current_articles(
     spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
     files_per_batch: int | None = None,
@@ -108,24 +140,17 @@ def stream_adjacency_merge(
 ) -> None:
     """Keep merged link lists up to date as link lines arrive.
 
-    The state holds, per source, the set of its distinct parsed lines, so a line repeated in a later batch
-    still counts once.
+    The state holds each distinct parsed line once, so a line repeated in a later batch is not written again, and a
+    source with very many lines is spread over all tasks.
     """
-    adjacency = read_adjacency(_source(spark, source, schema, files_per_batch))
-    lists = adjacency.groupBy("src").agg(F.collect_set("dsts").alias("_lines"))
+    lines = read_adjacency(_source(spark, source, schema, files_per_batch)).select("src", "dsts").dropDuplicates()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged = batch.select(
-            "src", F.sort_array(F.flatten("_lines")).alias("dsts"), F.lit(batch_id).cast("bigint").alias("_batch")
-        )
-        append_batch(merged, table, batch_id)
+        append_batch(batch, table, batch_id)
 
-    _run(lists.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(lines.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_adjacency_merge(spark: SparkSession, table: str) -> DataFrame:
-    """The merged lists: per source, the latest batch's list, sources without targets left out."""
-    rows = read_batches(spark, table, ADJACENCY_SCHEMA)
-    latest = rows.groupBy("src").agg(F.max_by("dsts", "_batch").alias("dsts"))
-    return latest.where(F.size("dsts") > 0)
-
+    """The merged lists of all lines written so far, sources without targets left out."""
+    return merge_adjacency(read_batches(spark, table, ADJACENCY_SCHEMA))

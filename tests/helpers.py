@@ -1,6 +1,7 @@
 """Helpers for building small input tables and comparing results."""
 
 import math
+from datetime import date
 
 import pandas as pd
 
@@ -36,6 +37,8 @@ def normalise(value, places=6):
         return tuple(sorted((k, normalise(v, places)) for k, v in value.items()))
     if isinstance(value, pd.Timestamp):
         return value.tz_convert("UTC").tz_localize(None) if value.tzinfo else value
+    if isinstance(value, date):
+        return pd.Timestamp(value)
     return value
 
 

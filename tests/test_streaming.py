@@ -1,6 +1,8 @@
 """Streaming jobs: results equal the batch jobs over all input, across stops and restarts."""
 
+from collections import Counter
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 
 from tests.helpers import dump_frame, link_frame
@@ -38,6 +40,40 @@ def test_term_counts_survive_restart(spark, scratch):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
+def plain_bursts(lines):
+    """The same bursts from (day, words) pairs, with exact fractions."""
+    days = {}
+    for day, words in lines:
+        if day is not None:
+            days.setdefault(day.date(), Counter()).update(words.lower().split())
+    found = []
+    for day, counts in days.items():
+        earlier = sum((c for d, c in days.items() if d < day), Counter())
+        for term, freq in counts.items():
+            if earlier and freq >= 10:
+                if Fraction(freq, counts.total()) >= 3 * Fraction(earlier[term], earlier.total()):
+                    found.append((day, term, freq, earlier[term]))
+    return sorted(found)
+
+
+def test_late_lines_change_term_bursts(spark, scratch):
+    texts = [
+        (datetime(2026, 3, 2, 23, 59, 59), "kite " * 5 + "wind " * 45),
+        (datetime(2026, 3, 3), "kite " * 15 + "sail " * 10 + "Wind " * 25),
+        (datetime(2026, 3, 4), "sail " * 30 + "reef " * 9 + "kite " * 11),
+        (None, "reef " * 50),
+        (datetime(2026, 3, 1, 12), "sail " * 40 + "kite " * 60),
+        (datetime(2026, 3, 4, 5), "reef"),
+    ]
+    lines = dump_frame(spark, [f"A<====>{i}<====>{words}" for i, (_, words) in enumerate(texts)], times=[t for t, _ in texts])
+    source, state = f"{scratch}/landing", f"{scratch}/state"
+    for part, (first, last) in enumerate([(1, 4), (5, 6)]):
+        land(lines.where(f"line_id BETWEEN {first} AND {last}"), source, part)
+        got = streaming_jobs.term_bursts_stream(spark, source, state)
+        assert sorted(map(tuple, got.collect())) == plain_bursts(texts[:last])
+    assert plain_bursts(texts[:4]) != plain_bursts(texts)
+
+
 def test_current_articles_ignore_late_captures(spark, scratch):
     lines = dump_frame(spark, LINES, times=TIMES)
     source, state = f"{scratch}/landing", f"{scratch}/state"
