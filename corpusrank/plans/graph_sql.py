@@ -228,3 +228,17 @@ FROM found
 WHERE doc_id <> page_id AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.src = doc_id AND e.dst = page_id)
 GROUP BY doc_id, page_id, title
 """
+
+LINK_TRIANGLES_SQL = f"""
+WITH {LINK_ROWS},
+pages AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges),
+near AS (SELECT src AS a, dst AS b FROM edges WHERE src != dst UNION SELECT dst, src FROM edges WHERE src != dst),
+degree AS (SELECT a AS id, count(*) AS n FROM near GROUP BY a),
+found AS (
+  SELECT x.a AS id, count(*) AS triangles
+  FROM near x JOIN near y ON x.a = y.a AND x.b < y.b JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)
+SELECT id, title, coalesce(triangles, 0) AS triangles,
+       CASE WHEN n > 1 THEN 2.0 * coalesce(triangles, 0) / (n * (n - 1)) ELSE 0.0 END::DOUBLE AS clustering
+FROM pages LEFT JOIN degree USING (id) LEFT JOIN found USING (id) LEFT JOIN titles USING (id)
+"""

@@ -45,6 +45,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dump_line_audit": Q.DUMP_LINE_AUDIT_SQL,
     "link_line_audit": Q.LINK_LINE_AUDIT_SQL,
     "link_suggestions": G.LINK_SUGGESTIONS_SQL,
+    "link_triangles": G.LINK_TRIANGLES_SQL,
     "graph_profile": G.GRAPH_PROFILE_SQL,
     "dead_end_pages": G.DEAD_END_PAGES_SQL,
     "duplicate_titles": G.DUPLICATE_TITLES_SQL,
