@@ -44,7 +44,7 @@ def current_articles_stream(
     jobs.stream_current_articles(
         spark, source, DUMP_LINES_SCHEMA, f"{state}/articles", f"{state}/checkpoint", files_per_batch
     )
-    return jobs.read_current_articles(spark, f"{state}/articles")
+    return jobs.read_articles(spark, f"{state}/articles")
 
 
 def dump_quarantine_stream(

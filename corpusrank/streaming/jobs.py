@@ -1,8 +1,8 @@
 """Structured Streaming jobs over dump and link lines arriving as files.
 
 Each job reads a folder of Parquet files as a stream, keeps its progress in a checkpoint folder, and writes
-every micro-batch into a batch log (see :mod:`corpusrank.sources.tables`), so a stop and restart neither
-loses nor double-counts a row. Running aggregates are kept in Spark's state store and emitted in update
+every micro-batch into a batch log (see :mod:`corpusrank.sources.tables`) or merges it into a table, so a stop and
+restart neither loses nor double-counts a row. Running aggregates are kept in Spark's state store and emitted in update
 mode as absolute values; writing an absolute value again is harmless, so a retried batch changes nothing.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from corpusrank.operators.bursts import daily_term_counts, term_bursts
 from corpusrank.operators.graph import merge_adjacency
 from corpusrank.operators.profiles import corpus_term_counts
-from corpusrank.operators.quality import dump_line_quarantine, latest_captures
+from corpusrank.operators.quality import dump_line_quarantine
+from corpusrank.sources.current_articles import merge_current_articles, read_current_articles
 from corpusrank.sources.dump import valid_articles
 from corpusrank.sources.links import read_adjacency
 from corpusrank.sources.tables import append_batch, read_batches, read_snapshot, write_snapshot
@@ -94,18 +95,19 @@ def stream_current_articles(
     spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
     files_per_batch: int | None = None,
 ) -> None:
-    """Upsert each batch's latest captures into a current-articles log; late captures never win."""
+    """Upsert each batch into the current-articles table; late captures never win, and a retried batch changes nothing."""
     lines = _source(spark, source, schema, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(latest_captures(valid_articles(batch)), table, batch_id)
+        merge_current_articles(valid_articles(batch), table)
 
     _run(lines.writeStream.foreachBatch(write), checkpoint)
 
 
-def read_current_articles(spark: SparkSession, table: str) -> DataFrame:
+def read_articles(spark: SparkSession, table: str) -> DataFrame:
     """The latest capture of each article over all batches written so far."""
-    return latest_captures(read_batches(spark, table, ARTICLES_SCHEMA))
+    articles = read_current_articles(spark, table)
+    return spark.createDataFrame([], ARTICLES_SCHEMA) if articles is None else articles
 
 
 def stream_dump_quarantine(

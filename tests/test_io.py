@@ -1,5 +1,7 @@
 """Text sources and sinks: line numbering, delimited round trips, sharded exports and snapshot tables."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -7,11 +9,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tests.helpers import dump_frame
 from corpusrank.operators import profiles
 from corpusrank.operators.numbering import sequence_number
-from corpusrank.plans.quality_jobs import merge_current_articles
 from corpusrank.sources import dump
 from corpusrank.sources.delimited import read_delimited, write_delimited
 from corpusrank.sources.exports import read_shards, write_document_shards
-from corpusrank.sources.tables import read_snapshot
+from corpusrank.operators.quality import latest_captures
+from corpusrank.sources.current_articles import merge_current_articles, read_current_articles
+from corpusrank.sources.tables import newest_version, read_snapshot
 from corpusrank.sources.text_files import read_lines, read_titles
 
 
@@ -117,8 +120,6 @@ def test_document_shards_keep_documents_whole_and_ordered(spark, scratch):
 
 
 def test_current_articles_merge_is_idempotent(spark, scratch):
-    from datetime import datetime
-
     lines = ["A<====>1<====>old", "A<====>1<====>new", "B<====>2<====>only", "A<====>1<====>untimed"]
     times = [datetime(2026, 3, 1), datetime(2026, 3, 5), None, None]
     candidates = dump.valid_articles(dump_frame(spark, lines, times=times))
@@ -132,6 +133,28 @@ def test_current_articles_merge_is_idempotent(spark, scratch):
     assert sorted((r.doc_id, r.text) for r in read_snapshot(spark, table).collect()) == first
 
 
+def test_merges_write_changes_until_they_are_many(spark, scratch):
+    schema = "doc_id bigint, line_id bigint, title string, text string, fetched_at timestamp"
+    at = lambda day: datetime(2026, 3, day)
+    batches = [
+        [(i, i, "t", f"first {i}", at(5)) for i in range(20)],
+        [(3, 30, "t", "later", at(6)), (4, 31, "t", "late", at(4)), (5, 32, "t", "untimed", None)],
+        [(3, 33, "t", "latest", at(7)), (50, 34, "t", "new", None)],
+        [(i, 100 + i, "t", f"second {i}", at(8)) for i in range(10)],
+        [(50, 35, "t", "same article", None)],
+    ]
+    table, stored, versions = f"{scratch}/current", [], []
+    for batch in batches:
+        stored += batch
+        for _ in range(2):  # the second merge of a batch changes nothing
+            merge_current_articles(spark.createDataFrame(batch, schema), table)
+        expected = latest_captures(spark.createDataFrame(stored, schema))
+        got = read_current_articles(spark, table).select(*expected.columns)
+        assert sorted(got.collect()) == sorted(expected.collect())
+        versions.append(newest_version(spark, table))
+    assert versions[0] == versions[1] == versions[2] != versions[3] == versions[4]
+
+
 def read_in_file_order(folder):
     import glob
 
