@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusrank import fs
-from corpusrank.operators import graph, link_density, link_groups, link_scores, mentions, misspellings
+from corpusrank.operators import bridges, graph, link_density, link_groups, link_scores, mentions, misspellings
 from corpusrank.plans.tables import LINK_LINES, adjacency, dump_lines, input_path, titles
 from corpusrank.session import fresh_dir, materialize, work_dir
 from corpusrank.sources.delimited import write_delimited
@@ -204,6 +204,12 @@ def related_pages_job(spark: SparkSession, data_dir: str, pattern: str = graph.T
     return scores.join(page_titles, "id", "left").select("id", "title", "score")
 
 
+def bridge_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each page connects the rest: the share of all shortest click paths that lead through it."""
+    scores = bridges.bridge_pages(_edges(spark, data_dir))
+    return scores.join(titles(spark, data_dir), "id", "left").select("id", "title", "score")
+
+
 def link_triangles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many triangles of linked pages each page is part of, and how densely its neighbours are linked."""
     found = link_density.link_triangles(_edges(spark, data_dir))
