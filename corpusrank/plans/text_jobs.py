@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from corpusrank.operators import phrase_index, profiles, relevance, sketches, summary, topics
+from corpusrank.operators import phrase_index, profiles, relevance, similarity, sketches, summary, topics
 from corpusrank.plans.tables import dump_lines
 from corpusrank.session import fresh_dir, materialize
 from corpusrank.sources import dump
@@ -196,6 +196,11 @@ def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return relevance.tfidf(dump_lines(spark, data_dir), n_mode="ids", division="integer")
 
 
+def similar_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other articles of each article, by the weighted terms they share."""
+    return similarity.similar_articles(tfidf_job(spark, data_dir), k=10)
+
+
 def latent_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten main themes of the corpus, as weights of all terms."""
     return topics.latent_topics(tfidf_job(spark, data_dir), k=10)
