@@ -1,11 +1,24 @@
 """Helpers for building small input tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date
 
 import pandas as pd
 
 
+@contextmanager
+def without_broadcast(spark):
+    """Joins as they are for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def dump_frame(spark, lines, files=None, times=None):
     """A dump-line table from raw lines: line_id and line_no count from 1, one dump file by default."""
     rows = []

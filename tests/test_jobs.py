@@ -6,8 +6,9 @@ import math
 import pytest
 
 from corpusrank import session
+from corpusrank.operators import profiles
 from corpusrank.plans import graph_jobs, quality_jobs, text_jobs
-from tests.helpers import dump_frame
+from tests.helpers import dump_frame, without_broadcast
 
 LINES = [
     "Kites<====>7<====>The kite flies. A kite, a string and some wind make a kite fly. End",
@@ -77,6 +78,16 @@ def test_lengths_and_revisions(spark, folder):
     ]
 
 
+def test_revisions_shuffle_each_term_once(spark):
+    rows = [(i, i % 3, "a b c", None) for i in range(9)]
+    articles = spark.createDataFrame(rows, "line_id bigint, doc_id bigint, text string, fetched_at timestamp")
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    with without_broadcast(spark):
+        plan = profiles.revisions(articles)._jdf.queryExecution().explainString(formatted)
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0] and "term#" in part]
+    assert len(exchanges) == 1
+
+
 def test_collocations(spark, folder):
     rows = {(r.first_term, r.second_term): r for r in text_jobs.collocations_job(spark, folder).collect()}
     # 19 pairs in all; "the kite" occurs twice, "the" starts two pairs and "kite" ends five.
