@@ -5,9 +5,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tests.helpers import link_frame, title_frame
+from tests.helpers import link_frame, title_frame, without_broadcast
 from corpusrank import fs
 from corpusrank.operators import graph
 from corpusrank.sources.links import read_adjacency
@@ -196,3 +197,14 @@ def test_rank_change_by_injected_links(spark):
     assert {r.title: (round(6 * r.rank_before, 9), round(12 * r.rank_after, 9)) for r in rows} == {
         title: (1, 3 if title == "Target_Park" else 1) for title in TOPIC_TITLES
     }
+
+
+def test_a_round_of_ranks_does_not_move_the_links(spark):
+    edge_rows = spark.range(200).selectExpr("id AS src", "(id + 1) % 200 AS dst")
+    place = lambda df: {r.dst: r.task for r in df.withColumn("task", F.spark_partition_id()).collect()}
+    with without_broadcast(spark):
+        links, splits = graph.split_links(edge_rows, 8, 10)
+        before = place(links)
+        after = place(graph.split_contributions(links, splits, graph.initial_ranks(edge_rows)))
+    links.unpersist()
+    assert len(set(before.values())) == 8 and after == before
