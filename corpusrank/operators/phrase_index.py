@@ -10,6 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusrank.functions import text as T
+from corpusrank.operators.relevance import document_postings
+
+
+def term_positions(articles: DataFrame) -> DataFrame:
+    """The places of each term in each article row, ordered by term: ``term, line_id, doc_id, places``.
+
+    Terms are shuffled once: in the order of the index, all places of a term in a row already lie together.
+    """
+    places = articles.select("line_id", "doc_id", F.posexplode(T.terms(F.col("text"))).alias("place", "term"))
+    positions = places.repartitionByRange("term", "line_id").groupBy("term", "line_id", "doc_id").agg(
+        F.sort_array(F.collect_list("place")).alias("places")
+    )
+    return positions.sortWithinPartitions("term", "line_id")
 
 
 def write_phrase_index(articles: DataFrame, n_docs: DataFrame, path: str) -> None:
@@ -17,14 +30,8 @@ def write_phrase_index(articles: DataFrame, n_docs: DataFrame, path: str) -> Non
 
     A term with very many rows is spread over several files, as these are cut by term and article row.
     """
-    places = articles.select("line_id", "doc_id", F.posexplode(T.terms(F.col("text"))).alias("place", "term"))
-    positions = places.groupBy("term", "line_id", "doc_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    ordered = positions.repartitionByRange("term", "line_id").sortWithinPartitions("term", "line_id")
-    ordered.write.parquet(f"{path}/positions")
-    frequencies = ordered.sparkSession.read.parquet(f"{path}/positions").groupBy("doc_id", "term").agg(
-        F.sum(F.size("places")).alias("freq")
-    )
-    frequencies.groupBy("doc_id").agg(F.max("freq").alias("max_freq")).write.parquet(f"{path}/documents")
+    term_positions(articles).write.parquet(f"{path}/positions")
+    document_postings(articles).groupBy("doc_id").agg(F.max("max_freq").alias("max_freq")).write.parquet(f"{path}/documents")
     n_docs.write.parquet(f"{path}/size")
 
 

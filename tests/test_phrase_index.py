@@ -3,7 +3,7 @@ import random
 import re
 from collections import Counter
 
-from corpusrank.operators.phrase_index import search_phrases
+from corpusrank.operators.phrase_index import search_phrases, term_positions
 from corpusrank.plans import text_jobs
 from tests.helpers import dump_frame
 
@@ -52,3 +52,10 @@ def test_one_term_scores_as_in_the_weight_table(spark, data_root):
     weights = text_jobs.tfidf_job(spark, f"{data_root}/sf0.001").where("term in ('ka', 'de')")
     rows = lambda df, *names: sorted((r[0], r[1], r[2], round(r[3], 9)) for r in df.select(*names).collect())
     assert rows(found, "phrase", "doc_id", "matches", "score") == rows(weights, "term", "doc_id", "freq", "tfidf")
+
+
+def test_terms_are_shuffled_once_for_the_index(spark):
+    articles = spark.createDataFrame([(1, 7, "b a b"), (2, 7, "a")], "line_id bigint, doc_id bigint, text string")
+    positions = term_positions(articles)
+    assert positions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(tuple, positions.collect())) == [("a", 1, 7, [1]), ("a", 2, 7, [0]), ("b", 1, 7, [0, 2])]
